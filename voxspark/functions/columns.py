@@ -61,3 +61,19 @@ def gaussian_from_hash(h: Column) -> Column:
     u1 = (F.shiftrightunsigned(h, 32).cast("double") + F.lit(0.5)) / F.lit(4294967296.0)
     u2 = h.bitwiseAND(F.lit(0xFFFFFFFF)).cast("double") / F.lit(4294967296.0)
     return F.sqrt(F.lit(-2.0) * F.log(u1)) * F.cos(F.lit(2.0 * math.pi) * u2)
+
+
+def let(value: Column, body) -> Column:
+    """Evaluate ``value`` once per row and pass it to ``body`` as a lambda variable.
+
+    Catalyst inlines a projected column into every use inside a higher-order
+    function's lambda, so an array or an ``array_max`` referenced in a
+    ``transform`` would be recomputed per element. Binding it through a
+    one-element ``transform`` keeps the work linear in the array size.
+    """
+    return F.element_at(F.transform(F.array(value), body), 1)
+
+
+def zeros(n: Column | int) -> Column:
+    """A float array of n zeros."""
+    return F.array_repeat(F.lit(0.0).cast("float"), n if isinstance(n, Column) else F.lit(n))
