@@ -76,42 +76,56 @@ def drop_beaten(attempts: DataFrame) -> DataFrame:
 
 
 def batch_outcomes(attempts: DataFrame) -> DataFrame:
-    """Per (series, run, batch): any success, the error of its latest failing attempt, latest success time."""
+    """Per (series, run, batch): any success, its latest failing attempt, latest success time.
+
+    ``_err`` is struct(attempted_at, attempt_id, error) of the failing attempt with
+    the greatest (attempted_at, attempt_id), so two partial results merge by ``max``.
+    """
     failing = ~F.col("ok")
     return attempts.groupBy("series_uid", "run_no", "batch_no").agg(
         F.bool_or("ok").alias("any_ok"),
-        F.max_by(F.when(failing, F.struct(F.col("error").alias("error"))),
-                 F.when(failing, F.struct("attempted_at", "attempt_id"))).alias("_err"),
+        F.max(F.when(failing, F.struct("attempted_at", "attempt_id", "error"))).alias("_err"),
         F.max(F.when(F.col("ok"), F.col("attempted_at"))).alias("ok_at"),
     )
 
 
-def reconcile_outcomes(outcomes: DataFrame) -> DataFrame:
-    """Current state per series from per-batch outcomes (see ``batch_outcomes``).
+def merge_outcomes(outcomes: DataFrame) -> DataFrame:
+    """One outcome row per series: its last batch's merged outcome, success time over all batches.
 
-    The last batch touching a series in (run_no, batch_no) order decides its
-    status; a success anywhere sets last_success_at.
+    Input rows may repeat a (series, run, batch) from several partial results
+    (earlier state plus new attempts); they are merged first. The result has the
+    same columns, so it can be merged again with later attempts.
     """
-    last = outcomes.groupBy("series_uid").agg(
+    per_batch = outcomes.groupBy("series_uid", "run_no", "batch_no").agg(
+        F.bool_or("any_ok").alias("any_ok"), F.max("_err").alias("_err"), F.max("ok_at").alias("ok_at"))
+    last = per_batch.groupBy("series_uid").agg(
         F.max_by(F.struct("run_no", "batch_no", "any_ok", "_err"), F.struct("run_no", "batch_no")).alias("_l"),
-        F.max("ok_at").alias("last_success_at"))
-    ok = F.col("_l.any_ok")
-    return last.select(
+        F.max("ok_at").alias("ok_at"))
+    return last.select("series_uid", F.col("_l.run_no").alias("run_no"), F.col("_l.batch_no").alias("batch_no"),
+                       F.col("_l.any_ok").alias("any_ok"), F.col("_l._err").alias("_err"), "ok_at")
+
+
+def outcome_state(merged: DataFrame) -> DataFrame:
+    """The reconciled table from merged per-series outcomes."""
+    ok = F.col("any_ok")
+    return merged.select(
         "series_uid",
         F.when(ok, F.lit("ok")).otherwise(F.lit("failed")).alias("status"),
-        F.col("_l.run_no").alias("last_run_no"), F.col("_l.batch_no").alias("last_batch_no"),
-        "last_success_at",
-        F.when(ok, F.lit(None).cast("string")).otherwise(F.col("_l._err.error")).alias("error"),
+        F.col("run_no").alias("last_run_no"), F.col("batch_no").alias("last_batch_no"),
+        F.col("ok_at").alias("last_success_at"),
+        F.when(ok, F.lit(None).cast("string")).otherwise(F.col("_err.error")).alias("error"),
     )
 
 
 def reconcile_log(attempts: DataFrame) -> DataFrame:
     """Success and failure state per series from the full attempt log.
 
-    Two hash aggregates: by (series, batch), then by series. Repeated rows
-    change neither a maximum nor an ``any``, so no de-duplication pass is needed.
+    The last batch touching a series in (run_no, batch_no) order decides its
+    status; a success anywhere sets last_success_at. Two hash aggregates with
+    partial steps; repeated rows change neither a maximum nor an ``any``, so no
+    de-duplication pass is needed.
     """
-    return reconcile_outcomes(batch_outcomes(attempts))
+    return outcome_state(merge_outcomes(batch_outcomes(attempts)))
 
 
 def missing_series(usable: DataFrame, frames: DataFrame) -> DataFrame:
