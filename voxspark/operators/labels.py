@@ -85,21 +85,34 @@ def labels_long(usable: DataFrame, catalog: list[tuple[int, str, str | None]]) -
     return usable.select("series_uid", F.inline(items))
 
 
+def mirror_partners(catalog: list[tuple[int, str, str | None]]) -> dict[str, str]:
+    """Partner of every paired label; a pair named on either of its two rows counts both ways."""
+    partner: dict[str, str] = {}
+    for _, name, mirror in catalog:
+        if not mirror:
+            continue
+        for a, b in ((name, mirror), (mirror, name)):
+            if partner.setdefault(a, b) != b:
+                raise ValueError(f"label {a} has two mirror partners")
+    return partner
+
+
 def swap_lr_labels(usable: DataFrame, catalog: list[tuple[int, str, str | None]],
                    flag: str | None = None) -> DataFrame:
     """Swap every left label with its right partner (only where ``flag`` is true, if given).
 
-    Returns series_uid and the label columns in catalogue order.
+    Returns series_uid and the label columns in catalogue order. Swapping twice
+    gives the input back.
     """
-    partner = {name: mirror for _, name, mirror in catalog}
+    partner = mirror_partners(catalog)
     cols = [F.col("series_uid")]
-    for _, name, mirror in catalog:
+    for _, name, _ in catalog:
+        mirror = partner.get(name)
         if mirror:
             val = F.col(mirror) if flag is None else F.when(F.col(flag), F.col(mirror)).otherwise(F.col(name))
         else:
             val = F.col(name)
         cols.append(val.alias(name))
-    assert all(partner.get(m) == n for n, m in partner.items() if m), "mirror pairs must be symmetric"
     return usable.select(*cols)
 
 
