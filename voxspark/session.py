@@ -45,6 +45,10 @@ class HadoopFS:
     def _p(self, path: str):
         return self._jvm.org.apache.hadoop.fs.Path(path)
 
+    def qualify(self, path: str) -> str:
+        """Fully qualified URI text of a path, as Spark's file sources report file paths."""
+        return str(self._fs.makeQualified(self._p(path)).toString())
+
     def exists(self, path: str) -> bool:
         return bool(self._fs.exists(self._p(path)))
 
