@@ -29,3 +29,22 @@ def test_volume_features_match_numpy(spark, sf001):
                     feats.append(sel.mean() if sel.size else float("nan"))
         assert got[uid]["n_slices"] == n
         np.testing.assert_allclose(got[uid]["features"], feats, rtol=1e-12)
+
+
+def test_models_take_empty_blocks_as_zero(spark):
+    from voxspark.operators.model import fit_multilabel, score_multilabel
+
+    nan = float("nan")
+    # Made-up feature rows; two have empty (NaN) blocks, as a partial volume gives.
+    rows = [("a", [0.1, 0.2, nan, nan], 1.0), ("b", [0.9, 0.8, 0.7, 0.6], 0.0),
+            ("c", [0.2, 0.1, 0.3, 0.2], 1.0), ("d", [0.8, 0.9, nan, 0.5], 0.0),
+            ("e", [0.15, 0.25, 0.2, 0.1], 1.0), ("f", [0.7, 0.6, 0.9, 0.8], 0.0)]
+    train = spark.createDataFrame(rows, "series_uid string, features array<double>, y double")
+    models = fit_multilabel(train, ["y"], {"y": 1.0}, parallel=1)
+    assert models[0]["fitted"]
+    scored = score_multilabel(train, models).collect()
+    assert len(scored) == 6
+    assert all(np.isfinite(r["logit"]) for r in scored)
+    same_as_zero = train.selectExpr("series_uid", "transform(features, x -> if(isnan(x), 0d, x)) as features")
+    again = {r["series_uid"]: r["logit"] for r in score_multilabel(same_as_zero, models).collect()}
+    assert all(abs(again[r["series_uid"]] - r["logit"]) < 1e-12 for r in scored)

@@ -19,6 +19,15 @@ from pyspark.sql import functions as F
 from voxspark.functions.columns import sigmoid
 
 
+def model_features(features: F.Column) -> F.Column:
+    """Features as the models see them: an empty block (NaN mean) counts as 0.
+
+    A partial cached volume has no voxels in its last depth blocks; 0 is the
+    value that padding gives to a region outside the volume.
+    """
+    return F.transform(features, lambda x: F.when(F.isnan(x) | x.isNull(), F.lit(0.0)).otherwise(x))
+
+
 def fit_multilabel(train: DataFrame, label_cols: list[str], weights: dict[str, float],
                    reg: float = 0.01, max_iter: int = 100, model_dir: str | None = None,
                    parallel: int = 4) -> list[dict]:
@@ -29,7 +38,7 @@ def fit_multilabel(train: DataFrame, label_cols: list[str], weights: dict[str, f
     label, fitted, n_train, n_pos, pos_weight, coef, intercept, history
     (objective per iteration). Fits run from a small driver thread pool.
     """
-    base = train.select("series_uid", array_to_vector(F.col("features")).alias("fv"),
+    base = train.select("series_uid", array_to_vector(model_features(F.col("features"))).alias("fv"),
                         *[F.col(c).cast("double").alias(c) for c in label_cols])
     counts = base.agg(F.count(F.lit(1)).alias("n"),
                       *[F.count_if(F.col(c) == 1).alias(c) for c in label_cols]).first()
@@ -68,7 +77,7 @@ def score_multilabel(features: DataFrame, models: list[dict]) -> DataFrame:
     heads = F.array(*[F.struct(F.lit(m["label"]).alias("label"),
                                F.array(*[F.lit(c) for c in m["coef"]]).alias("coef"),
                                F.lit(m["intercept"]).alias("b")) for m in fitted])
-    s = features.select("series_uid", "features", F.explode(heads).alias("h"))
+    s = features.select("series_uid", model_features(F.col("features")).alias("features"), F.explode(heads).alias("h"))
     logit = F.aggregate(F.zip_with("features", "h.coef", lambda x, c: x * c), F.col("h.b"), lambda a, v: a + v)
     return s.select("series_uid", F.col("h.label").alias("label"), logit.alias("logit")).withColumn(
         "prob", sigmoid(F.col("logit")))
