@@ -194,6 +194,11 @@ select *, case when not uniform then 'all input arrays must have the same shape'
 from ({_PLAN}) q
 """
 
+# Every series of ct_frames that cannot be built, with its first failure cause.
+PREPROCESS_FAILURES_SQL = f"""
+select series_uid, error from ({_PLAN_ERR}) q where error is not null
+"""
+
 # Resampled size per axis of uniform, well-spaced series.
 RESAMPLE_PLAN_SQL = f"""
 select series_uid, out_depth, out_height, out_width,
@@ -249,6 +254,7 @@ SQL = {
     "resolve_spacing": SERIES_SPACING_SQL,
     "resample_plan": RESAMPLE_PLAN_SQL,
     "frame_failures": FRAME_FAILURES_SQL,
+    "preprocess_failures": PREPROCESS_FAILURES_SQL,
     "series_metadata": SERIES_METADATA_SQL,
     "invert_monochrome1": INVERTED_FRAMES_SQL,
     "hounsfield_units": HOUNSFIELD_SQL,
