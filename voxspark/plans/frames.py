@@ -79,7 +79,8 @@ def resample_depth(spark: SparkSession, root: str) -> DataFrame:
 
 def center_crop_pad(spark: SparkSession, root: str, final=FINAL_SIZE) -> DataFrame:
     """Resampled volumes cut or padded to the final size around their centre."""
-    return rs.center_crop_pad(resample_depth(spark, root), final)
+    n_ok = ops.series_plan(_headers(spark, root), TARGET_SPACING).filter(F.col("error").isNull()).count()
+    return rs.center_crop_pad(resample_depth(spark, root), final, rs.output_partitions(n_ok, final))
 
 
 def preprocess_series(spark: SparkSession, root: str, final=FINAL_SIZE) -> DataFrame:
