@@ -12,6 +12,7 @@ from voxspark.operators import resample as rs
 from voxspark.operators.cache_state import NO_FILES_PREFIX
 from voxspark.plans.common import usable_labels
 from voxspark.plans.sql import USABLE_LABELS_SQL
+from voxspark.session import work_root
 from voxspark.sources.tables import read_table
 
 TARGET_SPACING = 1.0
@@ -66,21 +67,32 @@ def resample_plan(spark: SparkSession, root: str) -> DataFrame:
     return ops.resample_plan(_headers(spark, root), TARGET_SPACING)
 
 
+def _plan(spark: SparkSession, root: str) -> DataFrame:
+    """The per-series plan, computed once and checkpointed (one small row per series)."""
+    work_root(spark)
+    return ops.series_plan(_headers(spark, root), TARGET_SPACING).checkpoint(eager=True)
+
+
 def resample_plane(spark: SparkSession, root: str) -> DataFrame:
     """Windowed frames resampled in-plane to the planned height and width."""
-    return rs.resample_plane(_frames(spark, root), TARGET_SPACING, HU_WINDOW)
+    return rs.resample_plane(_frames(spark, root), TARGET_SPACING, HU_WINDOW, _plan(spark, root))
+
+
+def _depth_resampled(spark: SparkSession, root: str, plan: DataFrame) -> DataFrame:
+    plane = rs.resample_plane(_frames(spark, root), TARGET_SPACING, HU_WINDOW, plan)
+    return rs.resample_depth(plane, plan)
 
 
 def resample_depth(spark: SparkSession, root: str) -> DataFrame:
     """In-plane resampled volumes resampled along the slice axis to the planned depth."""
-    plan = ops.series_plan(_headers(spark, root), TARGET_SPACING)
-    return rs.resample_depth(resample_plane(spark, root), plan)
+    return _depth_resampled(spark, root, _plan(spark, root))
 
 
 def center_crop_pad(spark: SparkSession, root: str, final=FINAL_SIZE) -> DataFrame:
     """Resampled volumes cut or padded to the final size around their centre."""
-    n_ok = ops.series_plan(_headers(spark, root), TARGET_SPACING).filter(F.col("error").isNull()).count()
-    return rs.center_crop_pad(resample_depth(spark, root), final, rs.output_partitions(n_ok, final))
+    plan = _plan(spark, root)
+    n_ok = plan.filter(F.col("error").isNull()).count()
+    return rs.center_crop_pad(_depth_resampled(spark, root, plan), final, rs.output_partitions(n_ok, final))
 
 
 def preprocess_series(spark: SparkSession, root: str, final=FINAL_SIZE) -> DataFrame:
