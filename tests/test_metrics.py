@@ -69,3 +69,20 @@ def test_sigmoid_extremes(spark):
     from voxspark.functions.columns import sigmoid
     vals = [r[0] for r in df.select(sigmoid(F.col("x"))).collect()]
     assert vals[0] == 1.0 and vals[1] == 0.0 and math.isnan(vals[2]) and vals[3] == 0.5
+
+
+def test_negatives_below_exact_with_few_ranges(spark):
+    import random
+
+    from voxspark.operators.metrics import negatives_below
+
+    rng = random.Random(7)
+    # Made-up (group, score) counts with heavy ties and one dominant group.
+    rows = [("a" if rng.random() < 0.8 else "b", float(rng.randint(0, 60)) / 4, rng.randint(0, 3)) for _ in range(900)]
+    df = spark.createDataFrame(rows, "g string, s double, n int").groupBy("g", "s").agg({"n": "sum"}) \
+        .withColumnRenamed("sum(n)", "_n")
+    got = {(r["g"], r["s"]): r["_nb"] for r in negatives_below(df, ["g"], "s", ranges=3).collect()}
+    table = {(r["g"], r["s"]): r["_n"] for r in df.collect()}
+    for (g, s), nb in got.items():
+        assert nb == sum(n for (g2, s2), n in table.items() if g2 == g and s2 < s)
+    assert len(got) == len(table)

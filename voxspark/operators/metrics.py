@@ -1,8 +1,10 @@
 """Evaluation operators: probabilities, tie-aware AUC, macro and pooled AUC, weighted loss.
 
 AUC is computed from one aggregate per (group, distinct score) followed by a
-running count of negatives below each score, so the sort inside each group is
-over distinct scores only and the pair count is never materialised.
+running count of negatives below each score, so the pair count is never
+materialised. The running count is taken inside score ranges cut at
+approximate quantiles of each group, plus the counts of the ranges below, so
+no task sorts a whole group.
 """
 
 from __future__ import annotations
@@ -29,6 +31,31 @@ def sigmoid_probs(scores: DataFrame, long_labels: DataFrame) -> DataFrame:
     )
 
 
+# Score ranges per group for the running count of negatives.
+SCORE_RANGES = 256
+
+
+def negatives_below(by_score: DataFrame, group_cols: list[str], score: str, ranges: int = SCORE_RANGES) -> DataFrame:
+    """Add ``_nb``: the sum of ``_n`` over the rows of the group with a smaller score (exact).
+
+    ``by_score`` has one row per (group, distinct score). Each group's scores
+    are cut into ``ranges`` parts at approximate quantiles (a partial
+    aggregate); rows are ordered within a part, and a part's offset is the
+    total of the parts below it, a table of at most ``ranges`` rows per group.
+    """
+    qs = [i / ranges for i in range(1, ranges)]
+    bounds = by_score.groupBy(*group_cols).agg(F.percentile_approx(score, qs, 10 * ranges).alias("_bounds"))
+    cut = by_score.join(bounds, group_cols).withColumn(
+        "_r", F.size(F.filter("_bounds", lambda b: b < F.col(score)))).drop("_bounds")
+    below = Window.partitionBy(*group_cols, "_r").orderBy(score).rowsBetween(Window.unboundedPreceding, -1)
+    local = cut.withColumn("_lnb", F.coalesce(F.sum("_n").over(below), F.lit(0)))
+    totals = cut.groupBy(*group_cols, "_r").agg(F.sum("_n").alias("_rn"))
+    earlier = Window.partitionBy(*group_cols).orderBy("_r").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.withColumn("_off", F.coalesce(F.sum("_rn").over(earlier), F.lit(0))).drop("_rn")
+    return (local.join(offsets, [*group_cols, "_r"])
+            .withColumn("_nb", F.col("_off") + F.col("_lnb")).drop("_r", "_lnb", "_off"))
+
+
 def per_label_auc(df: DataFrame, group_cols: list[str], target: str = "target",
                   score: str = "prob") -> DataFrame:
     """AUC per group with ties counted one half; NaN when a class is missing.
@@ -39,8 +66,7 @@ def per_label_auc(df: DataFrame, group_cols: list[str], target: str = "target",
     s = df.filter(F.col(score).isNotNull() & ~F.isnan(F.col(score)))
     by_score = s.groupBy(*group_cols, score).agg(
         F.count_if(F.col(target) == 1).alias("_p"), F.count_if(F.col(target) == 0).alias("_n"))
-    below = Window.partitionBy(*group_cols).orderBy(score).rowsBetween(Window.unboundedPreceding, -1)
-    by_score = by_score.withColumn("_nb", F.coalesce(F.sum("_n").over(below), F.lit(0)))
+    by_score = negatives_below(by_score, group_cols, score)
     g = by_score.groupBy(*group_cols).agg(
         F.sum("_p").alias("n_pos"), F.sum("_n").alias("n_neg"),
         F.sum(F.col("_p").cast("double") * (F.col("_nb") + F.lit(0.5) * F.col("_n"))).alias("_num"))
