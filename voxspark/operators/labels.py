@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from voxspark.catalog import LABEL_COLUMNS, MISSING_TOKENS
@@ -35,23 +35,25 @@ def clean_labels(raw: DataFrame, label_cols=LABEL_COLUMNS) -> DataFrame:
     several rows, the latest ``labeled_at`` wins; if the latest rows disagree on
     the labels, the id is dropped. Repeated rows need no separate pass: they
     neither change the latest time nor the set of label vectors.
-    One shuffle by ``series_uid``.
+
+    One aggregation by ``series_uid`` built from partial aggregates only
+    (``max_by`` and ``max`` of structs), so rows of an id that repeats very
+    often are combined on the map side before the shuffle. The label vectors at
+    the latest time agree exactly when their largest and smallest vectors are
+    equal; the smallest is the largest of the negated vectors.
     """
     df = _prepared(raw, label_cols).filter(F.col("series_uid").isNotNull() & _labels_known(label_cols))
-    by_id = Window.partitionBy("series_uid")
-    ordered = by_id.orderBy(
-        F.col("labeled_at").desc_nulls_last(), F.col("patient_age").desc_nulls_last(),
-        F.col("patient_sex").desc_nulls_last(), F.col("modality").desc_nulls_last(),
-    )
     vec = F.array(*[F.col(c) for c in label_cols])
-    df = df.withColumn("_latest", F.max("labeled_at").over(by_id))
-    df = df.withColumn(
-        "_nvec",
-        F.size(F.collect_set(F.when(F.col("labeled_at").eqNullSafe(F.col("_latest")), vec)).over(by_id)),
-    ).withColumn("_rn", F.row_number().over(ordered))
-    return df.filter((F.col("_rn") == 1) & (F.col("_nvec") == 1)).select(
-        "series_uid", *label_cols, *_OTHER
+    # Latest row first; among equal times, present values before nulls.
+    key = F.struct("labeled_at", "patient_age", "patient_sex", "modality")
+    g = df.groupBy("series_uid").agg(
+        F.max_by(F.struct(*label_cols, *_OTHER), key).alias("_row"),
+        F.max(F.struct(F.col("labeled_at").alias("t"), vec.alias("v"))).alias("_hi"),
+        F.max(F.struct(F.col("labeled_at").alias("t"),
+                       F.transform(vec, lambda x: F.lit(0.0) - x).alias("v"))).alias("_lo"),
     )
+    agree = F.col("_hi.v") == F.transform(F.col("_lo.v"), lambda x: F.lit(0.0) - x)
+    return g.filter(agree).select("series_uid", *[F.col(f"_row.{c}").alias(c) for c in (*label_cols, *_OTHER)])
 
 
 def clean_labels_report(raw: DataFrame, label_cols=LABEL_COLUMNS) -> DataFrame:
