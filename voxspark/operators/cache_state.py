@@ -151,3 +151,62 @@ def incomplete_cache_series(slices: DataFrame, meta_current: DataFrame) -> DataF
                .when(~sound, F.lit("partial")))
     return j.select("series_uid", F.coalesce("n_slices", F.lit(0)).cast("long").alias("n_slices"),
                     "expected_depth", problem.alias("problem")).filter(F.col("problem").isNotNull())
+
+
+def slice_stats(slices: DataFrame) -> DataFrame:
+    """Per stored slice row: voxels, NaN count, zero count, sum, min and max of the non-NaN values.
+
+    One pass of ``aggregate`` over the pixel array, inside the JVM.
+    """
+    init = F.struct(F.lit(0).cast("long").alias("nan"), F.lit(0).cast("long").alias("zero"),
+                    F.lit(0.0).alias("s"), F.lit(None).cast("double").alias("lo"),
+                    F.lit(None).cast("double").alias("hi"))
+
+    def step(a, x):
+        v = x.cast("double")
+        return F.when(F.isnan(x), a.withField("nan", a["nan"] + 1)).otherwise(F.struct(
+            a["nan"].alias("nan"), (a["zero"] + F.when(v == 0.0, 1).otherwise(0)).alias("zero"),
+            (a["s"] + v).alias("s"), F.least(a["lo"], v).alias("lo"), F.greatest(a["hi"], v).alias("hi")))
+
+    acc = F.aggregate(F.coalesce(F.col("pixels"), F.array().cast("array<float>")), init, step)
+    return slices.select("series_uid", "z", "written_at", F.size("pixels").cast("long").alias("n"),
+                         acc["nan"].alias("nan"), acc["zero"].alias("zero"), acc["s"].alias("s"),
+                         acc["lo"].alias("lo"), acc["hi"].alias("hi"))
+
+
+def volume_stats(slices: DataFrame, meta_current: DataFrame) -> DataFrame:
+    """Per cached volume: slices, voxels, share of zero voxels, mean, NaN count, range, completeness.
+
+    Each slice is reduced to a few numbers first (a narrow map), so the
+    shuffles carry no pixels. A slice stored more than once counts once: the
+    latest written copy, then the larger counts and sum. The current metadata
+    row gives the expected voxel count; ``complete`` needs slices 0..depth-1,
+    each of height x width voxels. Zero voxels include the padding of the
+    centre crop and values at or below the intensity window.
+    """
+    per = slice_stats(slices)
+    last = per.groupBy("series_uid", "z").agg(F.max_by(
+        F.struct("n", "nan", "zero", "s", "lo", "hi"),
+        F.struct("written_at", "n", "nan", "zero", "s")).alias("_r"))
+    g = last.groupBy("series_uid").agg(
+        F.count(F.lit(1)).alias("n_slices"), F.min("z").alias("_zmin"), F.max("z").alias("_zmax"),
+        F.sum("_r.n").alias("voxels"), F.sum("_r.nan").alias("nan_count"),
+        F.sum("_r.zero").alias("zero_count"), F.sum("_r.s").alias("_s"),
+        F.min("_r.lo").alias("min_value"), F.max("_r.hi").alias("max_value"),
+        F.min("_r.n").alias("_nmin"), F.max("_r.n").alias("_nmax"))
+    m = meta_current.select("series_uid", "processed_depth", "processed_height", "processed_width")
+    j = g.join(m, "series_uid", "left")
+    finite = F.col("voxels") - F.col("nan_count")
+    expected = (F.col("processed_depth").cast("long") * F.col("processed_height").cast("long")
+                * F.col("processed_width").cast("long"))
+    plane = F.col("processed_height").cast("long") * F.col("processed_width").cast("long")
+    complete = F.coalesce(
+        (F.col("n_slices") == F.col("processed_depth")) & (F.col("_zmin") == 0)
+        & (F.col("_zmax") == F.col("processed_depth") - 1) & (F.col("_nmin") == plane) & (F.col("_nmax") == plane),
+        F.lit(False))
+    return j.select(
+        "series_uid", "n_slices", "voxels",
+        F.when(F.col("voxels") > 0, F.col("zero_count") / F.col("voxels")).otherwise(F.lit(float("nan")))
+        .alias("zero_share"),
+        F.when(finite > 0, F.col("_s") / finite).otherwise(F.lit(float("nan"))).alias("mean"),
+        "nan_count", "min_value", "max_value", expected.alias("expected_voxels"), complete.alias("complete"))

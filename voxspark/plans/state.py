@@ -42,6 +42,12 @@ def incomplete_cache_series(spark: SparkSession, root: str) -> DataFrame:
     return ops.incomplete_cache_series(read_table(spark, root, "cache_slices"), meta)
 
 
+def cache_volume_stats(spark: SparkSession, root: str) -> DataFrame:
+    """Per cached volume: voxels, zero share, mean, NaN count, range and completeness, to check a build."""
+    meta = ops.upsert_metadata(read_table(spark, root, "cache_meta"))
+    return ops.volume_stats(read_table(spark, root, "cache_slices"), meta)
+
+
 def missing_series(spark: SparkSession, root: str) -> DataFrame:
     """Usable series that have no frames at all."""
     return ops.missing_series(usable_labels(spark, root), read_table(spark, root, "ct_frames"))
@@ -140,6 +146,41 @@ where expected_depth is null or n_slices is null
    or not (n_slices = expected_depth and zmin = 0 and zmax = expected_depth - 1)
 """
 
+# Per volume statistics of the latest copy of each slice, beside the current metadata.
+CACHE_VOLUME_STATS_SQL = f"""
+with per as (
+  select series_uid, z, written_at, cast(len(pixels) as bigint) as n,
+    cast(len(list_filter(pixels, lambda x: isnan(x))) as bigint) as nan,
+    cast(len(list_filter(pixels, lambda x: not isnan(x) and x = 0)) as bigint) as zero,
+    coalesce(list_sum(list_transform(list_filter(pixels, lambda x: not isnan(x)), lambda x: cast(x as double))), 0.0) as s,
+    list_min(list_transform(list_filter(pixels, lambda x: not isnan(x)), lambda x: cast(x as double))) as lo,
+    list_max(list_transform(list_filter(pixels, lambda x: not isnan(x)), lambda x: cast(x as double))) as hi
+  from cache_slices
+),
+last as (
+  select * from (
+    select *, row_number() over (partition by series_uid, z
+      order by written_at desc, n desc, nan desc, zero desc, s desc) as _rn from per
+  ) p where _rn = 1
+),
+g as (
+  select series_uid, count(*) as n_slices, min(z) as zmin, max(z) as zmax, sum(n) as voxels,
+    sum(nan) as nan_count, sum(zero) as zero_count, sum(s) as s, min(lo) as min_value, max(hi) as max_value,
+    min(n) as nmin, max(n) as nmax
+  from last group by series_uid
+),
+m as (select series_uid, processed_depth as d, processed_height as h, processed_width as w
+      from ({CURRENT_META_SQL}) c)
+select g.series_uid, g.n_slices, cast(g.voxels as bigint) as voxels,
+  case when g.voxels > 0 then g.zero_count / g.voxels else cast('NaN' as double) end as zero_share,
+  case when g.voxels - g.nan_count > 0 then g.s / (g.voxels - g.nan_count) else cast('NaN' as double) end as mean,
+  cast(g.nan_count as bigint) as nan_count, g.min_value, g.max_value,
+  cast(m.d as bigint) * m.h * m.w as expected_voxels,
+  coalesce(g.n_slices = m.d and g.zmin = 0 and g.zmax = m.d - 1 and g.nmin = m.h * m.w and g.nmax = m.h * m.w,
+           false) as complete
+from g left join m on g.series_uid = m.series_uid
+"""
+
 # Usable series with no frame row.
 MISSING_SERIES_SQL = f"""
 select u.series_uid, 'No DICOM files found in /series/' || u.series_uid as error
@@ -155,4 +196,5 @@ SQL = {
     "reconcile_cache_log": RECONCILED_STATE_SQL,
     "incomplete_cache_series": INCOMPLETE_CACHE_SQL,
     "missing_series": MISSING_SERIES_SQL,
+    "cache_volume_stats": CACHE_VOLUME_STATS_SQL,
 }
