@@ -73,3 +73,19 @@ def test_select_best_run_ranks_ties(spark):
                                "run_id bigint, best_epoch int, best_auc double")
     got = {r["run_id"]: r["rank"] for r in h.select_best_run(df, buckets=4).collect()}
     assert got == {5: 1, 2: 2, 1: 3, 3: 3}
+
+
+def test_write_history_layout(spark, data_root, tmp_path):
+    import os as _os
+
+    from voxspark.plans.history import history_dedupe, write_history
+
+    root = _os.path.join(data_root, "sf0.01")
+    out = str(tmp_path / "run")
+    back = write_history(spark, root, out)
+    runs = {r[0] for r in history_dedupe(spark, root).select("run_id").distinct().collect()}
+    folders = {n for n in _os.listdir(f"{out}/history") if n.startswith("run_id=")}
+    assert len(folders) == len(runs)
+    assert back.count() == history_dedupe(spark, root).count()
+    assert back.filter("is_best").select("run_id").distinct().count() <= len(runs)
+    assert spark.read.parquet(f"{out}/best_epoch_records").count() >= 0

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from voxspark.operators import history as ops
 from voxspark.plans.sql import is_nan
+from voxspark.session import new_work_dir
+from voxspark.sources.sinks import write_partitioned
 from voxspark.sources.tables import read_table
 
 PATIENCE = 7
@@ -50,6 +52,26 @@ def select_best_run(spark: SparkSession, root: str) -> DataFrame:
     return ops.select_best_run(best_epoch(spark, root))
 
 
+def write_history(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Per-epoch history as a training run leaves it: one folder per run, read back.
+
+    The de-duplicated history goes to ``<out_dir>/history/run_id=<run>/`` with
+    ``is_best`` marking each run's best epoch, and the batch records of the
+    best epochs to ``<out_dir>/best_epoch_records`` beside it.
+    """
+    from pyspark.sql import functions as F
+
+    out_dir = out_dir or new_work_dir(spark, "history")
+    deduped = history_dedupe(spark, root)
+    best = ops.best_epoch(deduped).select("run_id", "best_epoch")
+    flagged = deduped.join(best, "run_id", "left").withColumn(
+        "is_best", F.coalesce(F.col("epoch") == F.col("best_epoch"), F.lit(False))).drop("best_epoch")
+    write_partitioned(flagged, f"{out_dir}/history", ["run_id"])
+    records = ops.best_epoch_predictions(read_table(spark, root, "batch_losses"), best)
+    records.write.mode("errorifexists").parquet(f"{out_dir}/best_epoch_records")
+    return spark.read.schema(flagged.schema).parquet(f"{out_dir}/history")
+
+
 _V = f"case when {is_nan('valid_macro_auc')} then null else valid_macro_auc end"
 
 # Last logged row per run and epoch (ties: greater AUC with NaN lowest, then train loss).
@@ -75,6 +97,12 @@ left join (
 ) b on r.run_id = b.run_id
 """
 
+# De-duplicated history with each run's best epoch flagged.
+WRITTEN_HISTORY_SQL = f"""
+select h.*, coalesce(h.epoch = b.best_epoch, false) as is_best
+from ({DEDUPED_HISTORY_SQL}) h left join ({BEST_EPOCH_SQL}) b on h.run_id = b.run_id
+"""
+
 # Stop epoch: first epoch at least 7 after the running best epoch.
 EARLY_STOP_SQL = f"""
 with w as (
@@ -122,4 +150,5 @@ SQL = {
     "epoch_loss": EPOCH_LOSS_SQL,
     "best_epoch_predictions": BEST_EPOCH_ROWS_SQL,
     "select_best_run": BEST_RUN_SQL,
+    "write_history": WRITTEN_HISTORY_SQL,
 }
