@@ -40,7 +40,7 @@ def test_models_take_empty_blocks_as_zero(spark):
             ("c", [0.2, 0.1, 0.3, 0.2], 1.0), ("d", [0.8, 0.9, nan, 0.5], 0.0),
             ("e", [0.15, 0.25, 0.2, 0.1], 1.0), ("f", [0.7, 0.6, 0.9, 0.8], 0.0)]
     train = spark.createDataFrame(rows, "series_uid string, features array<double>, y double")
-    models = fit_multilabel(train, ["y"], {"y": 1.0}, parallel=1)
+    models = fit_multilabel(train, ["y"], {"y": 1.0})
     assert models[0]["fitted"]
     scored = score_multilabel(train, models).collect()
     assert len(scored) == 6

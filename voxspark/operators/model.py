@@ -1,22 +1,21 @@
 """Class-weighted per-label linear classifiers on pooled volume features.
 
-One Spark ML ``LogisticRegression`` per label, with rows of the positive class
-weighted by the label's positive weight (the same weighting as a
-positive-weighted log loss). Scoring does not call 14 ``transform``s: the
-fitted coefficients (14 x features numbers) form a literal table that is
-exploded per row, so every label is scored in one narrow pass.
+One logistic model per label, with rows of the positive class weighted by the
+label's positive weight (the same weighting as a positive-weighted log loss).
+All labels are fitted together by ``voxspark.operators.logistic``: one Spark
+aggregation per Newton iteration for every label at once, instead of one
+optimiser (and its many small jobs) per label. Scoring does not run one pass per
+label either: the fitted coefficients (labels x features numbers) form a literal
+table that is exploded per row, so every label is scored in one narrow pass.
 """
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
-
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from voxspark.functions.columns import sigmoid
+from voxspark.operators.logistic import fit_logistic
 
 
 def model_features(features: F.Column) -> F.Column:
@@ -28,43 +27,42 @@ def model_features(features: F.Column) -> F.Column:
     return F.transform(features, lambda x: F.when(F.isnan(x) | x.isNull(), F.lit(0.0)).otherwise(x))
 
 
+def long_training_rows(train: DataFrame, label_cols: list[str], keep: tuple[str, ...] = ()) -> DataFrame:
+    """(keep..., x, label, y) per training row and label: a narrow ``inline``, no shuffle."""
+    items = F.array(*[F.struct(F.lit(c).alias("label"), F.col(c).cast("double").alias("y")) for c in label_cols])
+    return train.select(*keep, model_features(F.col("features")).alias("x"), F.inline(items))
+
+
 def fit_multilabel(train: DataFrame, label_cols: list[str], weights: dict[str, float],
-                   reg: float = 0.01, max_iter: int = 100, model_dir: str | None = None,
-                   parallel: int = 4) -> list[dict]:
+                   reg: float = 0.01, max_iter: int = 100, model_dir: str | None = None) -> list[dict]:
     """Fit one weighted logistic model per label on ``features`` (array<double>).
 
     ``train`` has series_uid, features and one column per label. A label with a
-    single class (or no row) is not fitted. Returns one dict per label with
-    label, fitted, n_train, n_pos, pos_weight, coef, intercept, history
-    (objective per iteration). Fits run from a small driver thread pool.
+    single class (or no row) is not fitted. Returns one dict per label, in
+    ``label_cols`` order, with label, fitted, n_train, n_pos, pos_weight, coef,
+    intercept and history (objective per iteration). With ``model_dir`` the
+    coefficients are saved there as a table partitioned by label.
     """
-    base = train.select("series_uid", array_to_vector(model_features(F.col("features"))).alias("fv"),
-                        *[F.col(c).cast("double").alias(c) for c in label_cols])
-    counts = base.agg(F.count(F.lit(1)).alias("n"),
-                      *[F.count_if(F.col(c) == 1).alias(c) for c in label_cols]).first()
-    n_train = int(counts["n"])
-
-    def fit(label: str) -> dict:
-        n_pos = int(counts[label])
-        w = float(weights[label])
-        out = {"label": label, "fitted": 0 < n_pos < n_train, "n_train": n_train, "n_pos": n_pos,
-               "pos_weight": w, "coef": None, "intercept": None, "history": []}
-        if not out["fitted"]:
-            return out
-        data = base.select("fv", F.col(label).alias("y"),
-                           F.when(F.col(label) == 1, F.lit(w)).otherwise(F.lit(1.0)).alias("w"))
-        lr = LogisticRegression(featuresCol="fv", labelCol="y", weightCol="w", regParam=reg,
-                                maxIter=max_iter, family="binomial")
-        model = lr.fit(data)
-        if model_dir:
-            model.write().overwrite().save(f"{model_dir}/{label}")
-        out["coef"] = [float(c) for c in model.coefficients.toArray()]
-        out["intercept"] = float(model.intercept)
-        out["history"] = [float(v) for v in model.summary.objectiveHistory]
-        return out
-
-    with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
-        return list(pool.map(fit, label_cols))
+    spark = train.sparkSession
+    fits = fit_logistic(spark, long_training_rows(train, label_cols), ["label"],
+                        {(c,): float(weights[c]) for c in label_cols}, reg=reg, max_iter=max_iter)
+    n_train = train.count() if len(fits) < len(label_cols) else None
+    models = []
+    for c in label_cols:
+        m = fits.get((c,))
+        if m is None:
+            m = {"fitted": False, "n_train": n_train, "n_pos": 0, "coef": None, "intercept": None, "history": []}
+        models.append({"label": c, **m, "pos_weight": float(weights[c])})
+    if model_dir:
+        save_models(spark, models, model_dir)
+    return models
+
+
+def save_models(spark: SparkSession, models: list[dict], path: str) -> None:
+    """Write fitted coefficients, intercept and positive weight, partitioned by label."""
+    rows = [(m["label"], m["coef"], m["intercept"], m["pos_weight"]) for m in models if m["fitted"]]
+    (spark.createDataFrame(rows, "label string, coef array<double>, intercept double, pos_weight double")
+     .write.mode("errorifexists").partitionBy("label").parquet(path))
 
 
 def score_multilabel(features: DataFrame, models: list[dict]) -> DataFrame:

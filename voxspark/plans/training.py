@@ -7,8 +7,6 @@ feature pass over the slices is a distributed aggregation.
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +15,7 @@ from voxspark.operators import metrics as mx
 from voxspark.operators import model as ml
 from voxspark.operators.features import volume_features
 from voxspark.operators.labels import labels_long, pos_weights
+from voxspark.operators.logistic import fit_logistic
 from voxspark.operators.sampling import split_report, stratified_kfold, train_valid_split
 from voxspark.plans.common import label_catalog
 from voxspark.plans.selection import N_FOLDS, SEED, VALID_FRACTION, filter_to_cached_rows
@@ -132,6 +131,9 @@ def cross_validate_kfold(spark: SparkSession, root: str, k: int = N_FOLDS, out_d
     """Whole k-fold run; returns the fold summary (fold '0'..'k-1' and 'overall_oof', best_auc).
 
     Writes out-of-fold predictions (wide), the summary and per-fold fit history.
+    Every row is repeated (a narrow explode) for the k - 1 folds whose training
+    part it belongs to, and all fold x label models are fitted together; each
+    fold's positive weights come from its own training rows.
     """
     out_dir = out_dir or new_work_dir(spark, "kfold")
     rows = training_rows(spark, root)
@@ -139,18 +141,19 @@ def cross_validate_kfold(spark: SparkSession, root: str, k: int = N_FOLDS, out_d
     folds.write.mode("errorifexists").parquet(f"{out_dir}/folds")
     folds = spark.read.parquet(f"{out_dir}/folds")
     catalog = label_catalog(spark, root)
-
-    def run(i: int):
-        train, valid = folds.filter(F.col("fold") != i), folds.filter(F.col("fold") == i)
-        models = ml.fit_multilabel(train, list(LABEL_COLUMNS), _weights(train, catalog), parallel=2)
-        return i, models, _scored(valid, models, catalog).withColumn("fold", F.lit(i))
-
-    with ThreadPoolExecutor(max_workers=min(k, 3)) as pool:
-        results = list(pool.map(run, range(k)))
-    oof = None
-    for i, models, scored in results:
+    labels = list(LABEL_COLUMNS)
+    others = F.filter(F.array(*[F.lit(i) for i in range(k)]), lambda f: f != F.col("fold"))
+    train = folds.select(F.explode(others).alias("model_fold"), "features", *labels)
+    fits = fit_logistic(spark, ml.long_training_rows(train, labels, keep=("model_fold",)), ["model_fold", "label"])
+    oof, history = None, []
+    for i in range(k):
+        models = [{"label": c, **fits[(i, c)]} for c in labels if (i, c) in fits]
+        scored = _scored(folds.filter(F.col("fold") == i), models, catalog).withColumn("fold", F.lit(i))
         oof = scored if oof is None else oof.unionByName(scored)
-        _history_rows(spark, models, i).write.mode("errorifexists").parquet(f"{out_dir}/history/fold={i}")
+        history += [(i, m["label"], e + 1, v) for m in models for e, v in enumerate(m["history"])]
+    (spark.createDataFrame(history, "fold int, label string, epoch int, train_loss double")
+     .withColumn("run_id", F.col("fold").cast("long"))
+     .write.mode("errorifexists").partitionBy("fold").parquet(f"{out_dir}/history"))
     oof.withColumn("cv_id", F.lit(0).cast("long")).write.mode("errorifexists").parquet(f"{out_dir}/oof_long")
     oof = spark.read.parquet(f"{out_dir}/oof_long")
     wide_oof(oof, LABEL_COLUMNS).write.mode("errorifexists").parquet(f"{out_dir}/oof_wide")
