@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from voxspark.catalog import LABEL_COLUMNS, MISSING_TOKENS
 from voxspark.functions.columns import strip_ws
+from voxspark.operators.counts import side_by_side
 
 _OTHER = ("patient_age", "patient_sex", "modality", "labeled_at")
 
@@ -67,7 +68,7 @@ def clean_labels_report(raw: DataFrame, label_cols=LABEL_COLUMNS) -> DataFrame:
         F.count_if(~no_id & ~known).alias("dropped_missing_label"),
     )
     kept = clean_labels(raw, label_cols).agg(F.count(F.lit(1)).alias("rows_out"))
-    return counts.crossJoin(kept).withColumn(
+    return side_by_side(counts, kept).withColumn(
         "dropped_repeat_or_conflict",
         F.col("rows_in") - F.col("dropped_no_id") - F.col("dropped_missing_label") - F.col("rows_out"),
     )

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from voxspark.catalog import PRIMARY_LABEL
 from voxspark.operators import sampling as ops
 from voxspark.operators.cache_state import series_ids
+from voxspark.operators.counts import row_counts
 from voxspark.plans.common import usable_labels
 from voxspark.plans.sql import USABLE_LABELS_SQL
 from voxspark.sources.tables import read_table
@@ -22,9 +23,7 @@ def filter_to_cached_rows(usable: DataFrame, slices: DataFrame) -> tuple[DataFra
     """(usable rows whose series has a cached slice, one-row counts before/found/after)."""
     ids = series_ids(slices)
     kept = usable.join(ids, "series_uid", "left_semi")
-    counts = (usable.agg(F.count(F.lit(1)).alias("labels_before"))
-              .crossJoin(ids.agg(F.count(F.lit(1)).alias("cached_found")))
-              .crossJoin(kept.agg(F.count(F.lit(1)).alias("labels_after"))))
+    counts = row_counts(labels_before=usable, cached_found=ids, labels_after=kept)
     return kept, counts
 
 
