@@ -21,7 +21,7 @@ from voxspark.plans.common import label_catalog
 from voxspark.plans.selection import N_FOLDS, SEED, VALID_FRACTION, filter_to_cached_rows
 from voxspark.operators.sampling import select_series
 from voxspark.plans.common import usable_labels
-from voxspark.session import new_work_dir
+from voxspark.session import new_work_dir, work_root
 from voxspark.sources.tables import read_table
 
 GRID = 2
@@ -55,7 +55,10 @@ def _scored(features: DataFrame, models: list[dict], catalog) -> DataFrame:
 def fit_split(spark: SparkSession, root: str, model_dir: str | None = None):
     """(split rows, models, training rows, validation rows) of the 15% stratified split."""
     rows = training_rows(spark, root)
-    split = train_valid_split(rows, VALID_FRACTION, SEED)
+    # Cut the lineage once, so the feature pass over every cached slice is not
+    # repeated for fitting, weighting and scoring.
+    work_root(spark)
+    split = train_valid_split(rows, VALID_FRACTION, SEED).checkpoint()
     train, valid = split.filter(F.col("split") == "train"), split.filter(F.col("split") == "valid")
     catalog = label_catalog(spark, root)
     models = ml.fit_multilabel(train, list(LABEL_COLUMNS), _weights(train, catalog), model_dir=model_dir)
