@@ -56,16 +56,21 @@ def negatives_below(by_score: DataFrame, group_cols: list[str], score: str, rang
             .withColumn("_nb", F.col("_off") + F.col("_lnb")).drop("_r", "_lnb", "_off"))
 
 
-def per_label_auc(df: DataFrame, group_cols: list[str], target: str = "target",
-                  score: str = "prob") -> DataFrame:
-    """AUC per group with ties counted one half; NaN when a class is missing.
+def score_counts(df: DataFrame, group_cols: list[str], target: str = "target",
+                 score: str = "prob") -> DataFrame:
+    """Positives (``_p``) and negatives (``_n``) per (group, distinct score).
 
     Rows with a null or NaN score are dropped; targets other than 0 and 1 are
-    counted in neither class. Returns group_cols, n_pos, n_neg, auc.
+    counted in neither class. Counts of several groups add up, so a pooled AUC
+    can be taken from them without reading the rows again.
     """
     s = df.filter(F.col(score).isNotNull() & ~F.isnan(F.col(score)))
-    by_score = s.groupBy(*group_cols, score).agg(
+    return s.groupBy(*group_cols, score).agg(
         F.count_if(F.col(target) == 1).alias("_p"), F.count_if(F.col(target) == 0).alias("_n"))
+
+
+def auc_from_counts(by_score: DataFrame, group_cols: list[str], score: str = "prob") -> DataFrame:
+    """AUC per group from ``score_counts`` rows, ties one half; NaN when a class is missing."""
     by_score = negatives_below(by_score, group_cols, score)
     g = by_score.groupBy(*group_cols).agg(
         F.sum("_p").alias("n_pos"), F.sum("_n").alias("n_neg"),
@@ -75,6 +80,16 @@ def per_label_auc(df: DataFrame, group_cols: list[str], target: str = "target",
     return g.select(*group_cols, F.col("n_pos").cast("long"), F.col("n_neg").cast("long"), auc.alias("auc"))
 
 
+def per_label_auc(df: DataFrame, group_cols: list[str], target: str = "target",
+                  score: str = "prob") -> DataFrame:
+    """AUC per group with ties counted one half; NaN when a class is missing.
+
+    Rows with a null or NaN score are dropped; targets other than 0 and 1 are
+    counted in neither class. Returns group_cols, n_pos, n_neg, auc.
+    """
+    return auc_from_counts(score_counts(df, group_cols, target, score), group_cols, score)
+
+
 def macro_auc(per_label: DataFrame, group_cols: list[str]) -> DataFrame:
     """Mean AUC over the labels whose AUC is not NaN; NaN if none. Adds n_labels."""
     a = nan_to_null(F.col("auc"))
@@ -102,12 +117,18 @@ def oof_auc(probs: DataFrame) -> DataFrame:
 def fold_summary(probs: DataFrame) -> DataFrame:
     """Per (cv_id, fold '0'..) the fold's macro AUC (-1.0 where NaN), plus 'overall_oof'.
 
-    The overall row pools the rows of folds whose macro AUC is a number.
+    The overall row pools the rows of folds whose macro AUC is a number; it is
+    taken from the per-fold score counts, so the predictions are read and
+    shuffled by score once.
     """
-    per_fold = macro_auc(per_label_auc(probs, ["cv_id", "fold", "label"]), ["cv_id", "fold"])
+    keys = ["cv_id", "fold", "label"]
+    counts = score_counts(probs, keys)
+    per_fold = macro_auc(auc_from_counts(counts, keys), ["cv_id", "fold"])
     valid = per_fold.filter(~F.isnan("macro_auc")).select("cv_id", "fold")
-    pooled_in = probs.join(valid, ["cv_id", "fold"], "left_semi").withColumn("fold", F.lit(OVERALL))
-    overall = macro_auc(per_label_auc(pooled_in, ["cv_id", "fold", "label"]), ["cv_id", "fold"])
+    pooled = (counts.join(valid, ["cv_id", "fold"], "left_semi")
+              .groupBy("cv_id", "label", "prob").agg(F.sum("_p").alias("_p"), F.sum("_n").alias("_n"))
+              .withColumn("fold", F.lit(OVERALL)))
+    overall = macro_auc(auc_from_counts(pooled, keys), ["cv_id", "fold"])
     cv_ids = probs.select("cv_id").distinct()
     overall = cv_ids.join(overall, "cv_id", "left").select(
         "cv_id", F.lit(OVERALL).alias("fold"), F.coalesce("macro_auc", F.lit(NAN)).alias("best_auc"))
