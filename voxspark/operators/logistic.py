@@ -75,6 +75,13 @@ def _weighted_variance(stat: dict, w_pos: float) -> np.ndarray:
     return np.maximum((w_pos * q1 + q0) / total - mean * mean, 0.0)
 
 
+def _start(stat: dict, w_pos: float) -> np.ndarray:
+    """Intercept-only optimum: log odds of the weighted positive share, coefficients 0."""
+    theta = np.zeros(stat["d"] + 1)
+    theta[0] = np.log(w_pos * stat["n_pos"] / (stat["n"] - stat["n_pos"]))
+    return theta
+
+
 def _pairs(p: int) -> list[tuple[int, int]]:
     """Upper-triangle positions of a p x p symmetric matrix, row by row."""
     return [(a, c) for a in range(p) for c in range(a, p)]
@@ -131,7 +138,7 @@ def fit_logistic(spark: SparkSession, rows: DataFrame, keys: list[str],
         var = _weighted_variance(st, w_pos)
         models[key].update({
             "_W": w_pos * st["n_pos"] + (st["n"] - st["n_pos"]), "_pen": reg * var,
-            "_active": np.concatenate([[True], var > 0]), "_theta": np.zeros(st["d"] + 1),
+            "_active": np.concatenate([[True], var > 0]), "_theta": _start(st, w_pos),
             "_acc": None, "_f": None, "_step": None, "_halvings": 0, "_done": False,
         })
     live = [k for k, m in models.items() if m["fitted"]]
