@@ -18,6 +18,7 @@ from voxspark.operators import cache_state as cs
 from voxspark.operators.labels import clean_labels
 from voxspark.plans.cache_build import BuildParams, process_batch
 from voxspark.sources.cache_store import CacheStore
+from voxspark.session import work_root
 from voxspark.sources.tables import CT_FRAMES
 
 
@@ -25,9 +26,13 @@ def cache_build_stream(spark: SparkSession, frames_source: str, labels_raw: Data
                        work_dir: str, params: BuildParams = BuildParams(max_series=None),
                        files_per_batch: int = 1, file_glob: str = "*.parquet") -> dict:
     """Consume every frame file under ``frames_source`` (available now) into ``store``."""
-    usable = clean_labels(labels_raw)
+    # Tables of one row per series that every micro-batch reads are cut from
+    # their lineage once, so no batch rescans the labels or all stored slice ids.
+    work_root(spark)
+    usable = clean_labels(labels_raw).checkpoint()
     seed_meta = store.meta()
-    seed_complete = cs.series_ids(store.slices()).join(cs.series_ids(seed_meta), "series_uid", "left_semi")
+    seed_complete = cs.series_ids(store.slices()).join(
+        cs.series_ids(seed_meta), "series_uid", "left_semi").checkpoint()
     staging = f"{work_dir}/staging"
     report = {"selected": usable.count(), "succeeded": 0, "failed": 0}
     columns = [f.name for f in CT_FRAMES.fields]
@@ -39,7 +44,7 @@ def cache_build_stream(spark: SparkSession, frames_source: str, labels_raw: Data
         batch.select(*columns).write.mode("overwrite").parquet(f"{staging}/batch_id={batch_id}")
         arrived = spark.read.schema(CT_FRAMES).parquet(f"{staging}/batch_id={batch_id}")
         touched = (cs.series_ids(arrived).join(usable.select("series_uid"), "series_uid", "left_semi")
-                   .join(seed_complete, "series_uid", "left_anti"))
+                   .join(seed_complete, "series_uid", "left_anti")).checkpoint()
         if touched.limit(1).count() == 0:
             return
         staged = spark.read.schema(CT_FRAMES).option("basePath", staging).parquet(
