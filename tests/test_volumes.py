@@ -59,3 +59,15 @@ def test_order_frames_buckets_are_exact(spark, sf001):
     a = {(r["path"], r["frame_no"]): r["z"] for r in fr.order_frames(headers, rows_per_bucket=7).collect()}
     b = {(r["path"], r["frame_no"]): r["z"] for r in fr.order_frames(headers).collect()}
     assert a == b
+
+
+def test_repeated_frame_rows_change_nothing(spark, sf001):
+    final = (20, 9, 7)
+    frames = read_table(spark, sf001, "ct_frames")
+    once, _, _ = rs.preprocess(frames, 1.0, final)
+    twice, _, _ = rs.preprocess(frames.unionByName(frames), 1.0, final)
+    a = {(r["series_uid"], r["z"]): r["pixels"] for r in once.collect()}
+    rows = twice.collect()
+    assert len(rows) == len(a)
+    for r in rows:
+        np.testing.assert_array_equal(np.asarray(r["pixels"]), np.asarray(a[(r["series_uid"], r["z"])]))
