@@ -24,6 +24,11 @@ def _frames(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "ct_frames")
 
 
+def _pixel_frames(spark: SparkSession, root: str) -> DataFrame:
+    """The frame table for jobs that work on pixels, spread over all cores if its scan is small."""
+    return rs.spread_small_scan(_frames(spark, root))
+
+
 def _headers(spark: SparkSession, root: str) -> DataFrame:
     return ops.frame_headers(_frames(spark, root))
 
@@ -97,13 +102,13 @@ def center_crop_pad(spark: SparkSession, root: str, final=FINAL_SIZE) -> DataFra
 
 def preprocess_series(spark: SparkSession, root: str, final=FINAL_SIZE) -> DataFrame:
     """Fixed-size normalised volume (slice rows) of every series that can be built."""
-    slices, _, _ = rs.preprocess(_frames(spark, root), TARGET_SPACING, final, HU_WINDOW)
+    slices, _, _ = rs.preprocess(_pixel_frames(spark, root), TARGET_SPACING, final, HU_WINDOW)
     return slices
 
 
 def preprocess_failures(spark: SparkSession, root: str) -> DataFrame:
     """series_uid, error of every series of ct_frames that cannot be built."""
-    _, _, failures = rs.preprocess(_frames(spark, root), TARGET_SPACING, FINAL_SIZE, HU_WINDOW)
+    _, _, failures = rs.preprocess(_pixel_frames(spark, root), TARGET_SPACING, FINAL_SIZE, HU_WINDOW)
     return failures
 
 
