@@ -71,3 +71,16 @@ def test_repeated_frame_rows_change_nothing(spark, sf001):
     assert len(rows) == len(a)
     for r in rows:
         np.testing.assert_array_equal(np.asarray(r["pixels"]), np.asarray(a[(r["series_uid"], r["z"])]))
+
+
+def test_spread_small_scan_keeps_rows(spark, sf001, tmp_path):
+    frames = read_table(spark, sf001, "ct_frames")
+    cores = spark.sparkContext.defaultParallelism
+    spread = rs.spread_small_scan(frames)
+    assert spread.rdd.getNumPartitions() >= min(cores, max(1, frames.count()))
+    key = ["series_uid", "path", "frame_no"]
+    assert sorted(tuple(r) for r in spread.select(*key).collect()) == sorted(tuple(r) for r in frames.select(*key).collect())
+    wide = str(tmp_path / "wide")
+    frames.select(*key).repartition(cores * 2).write.parquet(wide)
+    many = spark.read.parquet(wide)
+    assert rs.spread_small_scan(many) is many
