@@ -106,7 +106,11 @@ def pack(pieces: DataFrame, capacity: int = 1024, shard: int = SHARD, islands: i
     return placed.unionByName(whole)
 
 
-def packed_documents(spark: SparkSession, root: str, tokenizers: str | None = None) -> DataFrame:
+def vocabulary(folder: str | None = None) -> str:
+    """Path of the 50,000-token vocabulary in a folder of tokenizers, by default the one that TOKENIZER_DIR names."""
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+
+
+def packed_documents(spark: SparkSession, root: str) -> DataFrame:
     """Every document's token pieces with their places in sequences of 1,024 tokens."""
-    folder = tokenizers or os.environ["TOKENIZER_DIR"]
-    return pack(token_pieces(table(spark, root, "documents"), os.path.join(folder, "byte_bpe_50k.tiktoken")))
+    return pack(token_pieces(table(spark, root, "documents"), vocabulary()))
