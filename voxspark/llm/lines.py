@@ -1,4 +1,4 @@
-"""Line deduplication: an exact set-similarity join of lines, in DataFrame expressions only.
+"""Line deduplication: an exact set-similarity join of lines.
 
 A line is the set of its five-word shingles. Its shingles are ordered by rarity, with the most frequent ones
 of the corpus last. Lines alike enough then share one within a short prefix; how far back in the order it stands
@@ -7,25 +7,104 @@ and how long both lines are rules out most pairs before any is verified.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from collections.abc import Iterator
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from voxspark.llm.frames import BROADCAST_ROWS, cut, table
+from voxspark.llm.near_copies import frequent_shingles
+from voxspark.llm.words import EXACT, blocks, shingle_hashes, word_hashes, word_spans
 
-SHINGLE, SHARE, FREQUENT = 5, 75, 100
+SHINGLE, SHARE = 5, 75
 PLACE = ["doc_id", "line_no"]
 
 
-def _shingles(line: Column) -> Column:
-    """The distinct shingles of a line as hashes; a shorter line is one shingle, one without words none."""
-    words = F.filter(F.split(F.translate(line, "ABCDEFGHIJKLMNOPQRSTUVWXYZ\t\x0b\x0c\r", "abcdefghijklmnopqrstuvwxyz    "), " "),
-                     lambda w: w != "")
-    hashes = F.transform(words, lambda w: F.xxhash64(w))
-    runs = lambda w: F.when(F.size(w) < SHINGLE, F.filter(F.array(F.xxhash64(w)), lambda _: F.size(w) > 0)).otherwise(
-        F.transform(F.sequence(F.lit(0), F.greatest(F.size(w) - SHINGLE, F.lit(0))),
-                    lambda i: F.xxhash64(*(F.get(w, i + k) for k in range(SHINGLE)))))
-    return F.array_distinct(F.flatten(F.transform(F.array(hashes), runs)))
+class Lines(NamedTuple):
+    """The lines with words of a block of texts, and their distinct shingles in order of rarity."""
+
+    row: np.ndarray
+    number: np.ndarray
+    text: np.ndarray  # hash of the exact text
+    sizes: np.ndarray
+    line: np.ndarray  # of each shingle
+    place: np.ndarray  # of each shingle within its line
+    shingles: np.ndarray
+
+
+def line_sets(texts: pa.Array, known: np.ndarray, order: np.ndarray) -> Iterator[Lines]:
+    """Lines by blocks of texts; a line with fewer words than a shingle is one shingle."""
+    for row, data, offsets in blocks(texts):
+        breaks = np.flatnonzero(data == 10)
+        starts = np.unique(np.concatenate([offsets[:-1], breaks + 1]))
+        starts = starts[starts < len(data)]
+        if not len(starts):
+            continue
+        ends = np.append(starts[1:], len(data))
+        ends = ends - (data[ends - 1] == 10)
+        of = np.searchsorted(offsets, starts, "right") - 1
+        number = np.arange(len(starts)) - np.searchsorted(starts, offsets[of])
+        a, b, cuts = word_spans(data, np.append(starts, len(data)))
+        words, count = word_hashes(data, a, b), np.diff(cuts)
+        line = np.repeat(np.arange(len(starts)), count)
+        whole = np.flatnonzero(np.arange(len(words)) + SHINGLE <= cuts[line + 1])
+        parts, lines = [shingle_hashes(words, SHINGLE)[whole]], [line[whole]]
+        for m in range(1, SHINGLE):
+            short = np.flatnonzero(count == m)
+            parts.append(shingle_hashes(words, m)[cuts[short]] ^ np.uint64(m))
+            lines.append(short)
+        shingles, line = np.concatenate(parts), np.concatenate(lines)
+        at = np.minimum(np.searchsorted(known, shingles), len(known) - 1)
+        rarity = np.where(known[at] == shingles, np.uint64(1 << 63) + order[at].astype(np.uint64), shingles >> np.uint64(1))
+        by = np.lexsort((rarity, line))
+        shingles, line = shingles[by], line[by]
+        new = np.append(True, (shingles[1:] != shingles[:-1]) | (line[1:] != line[:-1]))[:len(line)]
+        shingles, line = shingles[new], line[new]
+        sizes = np.bincount(line, minlength=len(starts))
+        used = sizes > 0
+        rank = np.cumsum(used) - 1
+        first = np.cumsum(sizes) - sizes
+        yield Lines(row + of[used], number[used], word_hashes(data, starts[used], ends[used], EXACT), sizes[used],
+                    rank[line], np.arange(len(line)) - first[line], shingles)
+
+
+def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    none = np.array([2**64 - 1], np.uint64), np.ones(1, np.int64)
+    for batch in batches:
+        docs = batch.column(0).to_numpy()
+        for x in line_sets(batch.column(1), *none):
+            words = np.bincount(x.line, (x.shingles >> np.uint64(40)).astype(float), len(x.row)).astype(np.int64)
+            yield pa.record_batch([pa.array(x.text.view(np.int64)), pa.array(words), pa.array(docs[x.row]),
+                                   pa.array(x.number.astype(np.int32))], ["text", "words", *PLACE])
+
+
+def _prefixes(share: int, frequent):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            docs = batch.column(0).to_numpy()
+            for x in line_sets(batch.column(1), *frequent.value):
+                n = x.sizes[x.line]
+                early = x.place <= n + (-share * n) // 100
+                line, n = x.line[early], n[early]
+                most = (n - x.place[early]) * (100 + share) // share - n
+                yield pa.record_batch([pa.array(x.shingles[early].view(np.int64)), pa.array(docs[x.row[line]]), pa.array(
+                    x.number[line].astype(np.int32)), pa.array(n.astype(np.int32)), pa.array(most.astype(np.int32))],
+                    ["key", *PLACE, "n", "most"])
+    return run
+
+
+def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    none = np.array([2**64 - 1], np.uint64), np.ones(1, np.int64)
+    for batch in batches:
+        docs = batch.column(0).to_numpy()
+        for x in line_sets(batch.column(1), *none):
+            ends = pa.array(np.append(0, np.cumsum(x.sizes)).astype(np.int32))
+            yield pa.record_batch([pa.array(docs[x.row]), pa.array(x.number.astype(np.int32)),
+                                   pa.ListArray.from_arrays(ends, pa.array(x.shingles.view(np.int64)))], [*PLACE, "x"])
 
 
 def repeated_lines(docs: DataFrame, share: int = SHARE) -> DataFrame:
@@ -36,49 +115,40 @@ def repeated_lines(docs: DataFrame, share: int = SHARE) -> DataFrame:
     without words, null texts and rows without doc_id have no part in it; rows that repeat a doc_id count as one
     if their texts are equal. Every other line of a document can stay.
     """
-    lines = docs.where("doc_id is not null").select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-    lines = lines.where(F.trim(F.translate("line", "\t\x0b\x0c\r", "    ")) != "")
-    own = lines.groupBy(F.md5("line").alias("text")).agg(F.min(F.struct(*PLACE)).alias("first"), F.count("*").alias("n"))
-    copies = own.where("n > 1").select("text", "first")
-    later = lines.select(*PLACE, F.md5("line").alias("text")).join(copies, "text").where(F.struct(*PLACE) != F.col("first"))
-    later = cut(later.select(*PLACE, "first"))
-
-    few = later.count() <= BROADCAST_ROWS
+    docs = docs.select(F.col("doc_id").cast("long"), "text").where("doc_id is not null")
+    lines = docs.mapInArrow(_texts, "text long, words long, doc_id long, line_no int")
+    copies = (lines.groupBy("text", "words").agg(F.min(F.struct(*PLACE)).alias("first"), F.count("*").alias("n"))
+              .where("n > 1").drop("n"))
+    later = cut(lines.join(copies, ["text", "words"]).where(F.struct(*PLACE) != F.col("first")).select(*PLACE, "first"))
+
     places = later.select(*PLACE)
-    distinct = lines.join(F.broadcast(places) if few else places, PLACE, "left_anti")
-    sets = distinct.select(*PLACE, _shingles(F.col("line")).alias("s"))
-    top = sets.select(F.explode("s").alias("s")).agg(F.expr(f"approx_top_k(s, {FREQUENT}, 10000)").alias("t")).first()["t"] or []
-    often = [t["item"] for t in reversed(top) if t["count"] > 1]
-    last = F.array(*(F.lit(x) for x in often)).cast("array<long>")
-    ordered = F.when(F.arrays_overlap("s", last), F.concat(F.sort_array(F.array_except("s", last)), F.array_intersect(last, "s"))
-                     ).otherwise(F.sort_array("s"))
-    n = F.size("s")
-    prefix = n - F.ceil(n * share / 100).cast("int") + 1
-    entries = sets.select(*PLACE, n.alias("n"), F.posexplode(F.slice(ordered, 1, prefix)).alias("i", "key"))
-    most = F.floor((F.col("n") - F.col("i")) * (100 + share) / share).cast("int") - F.col("n")
-    entries = entries.select("key", F.struct(*PLACE).alias("line"), "n", most.alias("most"))
+    frequent = docs.sparkSession.sparkContext.broadcast(frequent_shingles(docs, SHINGLE))
+    entries = docs.mapInArrow(_prefixes(share, frequent), "key long, doc_id long, line_no int, n int, most int").join(
+        F.broadcast(places) if places.count() <= BROADCAST_ROWS else places, PLACE, "left_anti")
+    entries = entries.select("key", F.struct(*PLACE).alias("line"), "n", "most")
     group = Window.partitionBy("key")
     entries = cut(entries.withColumns({"least": F.min("n").over(group), "c": F.count("*").over(group)})
                   .where("c > 1 and most >= least").drop("least", "c"))
 
     lead = entries.groupBy("key").agg(F.min(F.struct("line", "n", "most")).alias("e"))
     pairs = entries.join(lead, "key").where("line > e.line and n <= e.most and e.n <= most").select("line", F.col("e.line").alias("earlier"))
-    near = cut(_alike(pairs, lines, share))
+    near = cut(_alike(pairs, docs, share))
     done = near.select("line").distinct()
     rest = entries.join(done, "line", "left_anti")
     other = entries.select("key", F.col("line").alias("earlier"), F.col("n").alias("n2"), F.col("most").alias("most2"))
     pairs = rest.join(other, "key").where("line > earlier and n <= most2 and n2 <= most").select("line", "earlier")
-    near = near.union(_alike(pairs, lines, share)).groupBy("line").agg(F.min("earlier").alias("first"))
+    near = near.union(_alike(pairs, docs, share)).groupBy("line").agg(F.min("earlier").alias("first"))
     return later.union(near.select("line.*", "first")).select(
         *PLACE, F.col("first.doc_id").alias("earlier_doc_id"), F.col("first.line_no").alias("earlier_line_no"))
 
 
-def _alike(pairs: DataFrame, lines: DataFrame, share: int) -> DataFrame:
+def _alike(pairs: DataFrame, docs: DataFrame, share: int) -> DataFrame:
     """The pairs (line, earlier) whose whole sets are similar enough."""
     pairs = cut(pairs.distinct())
     used = cut(pairs.select("line.*").union(pairs.select("earlier.*")).distinct())
     used = F.broadcast(used) if used.count() <= BROADCAST_ROWS else used
-    sets = cut(lines.join(used, PLACE).select(F.struct(*PLACE).alias("line"), _shingles(F.col("line")).alias("x")))
+    sets = cut(docs.mapInArrow(_sets, "doc_id long, line_no int, x array<long>").join(used, PLACE)
+               .select(F.struct(*PLACE).alias("line"), "x"))
     both = F.size(F.array_intersect("x", "y"))
     return (pairs.join(sets, "line").join(sets.select(F.col("line").alias("earlier"), F.col("x").alias("y")), "earlier")
             .where(both * (100 + share) >= (F.size("x") + F.size("y")) * share).select("line", "earlier"))

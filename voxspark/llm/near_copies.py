@@ -30,7 +30,7 @@ from voxspark.llm.words import mix, shingle_sets
 
 SALT = np.uint64(0x5851F42D4C957F2D)
 SHINGLE, SHARE = 5, 75
-SHARED = 3
+SHARED = 8
 """Rare shingles that a pair must share in its prefixes."""
 REACH = 8
 """Places between two frequent shingles of a combination, at most."""
@@ -60,6 +60,15 @@ def _repeated(size: int):
     return run
 
 
+def frequent_shingles(texts: DataFrame, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """The most frequent shingles in rising order, and the place of each by frequency."""
+    common = (texts.select("text").mapInArrow(_repeated(size), "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
+              .where(F.col("n") >= FREQUENT).orderBy(F.desc("n"), "key").limit(LISTED).toPandas())
+    known = np.append(common["key"].to_numpy(np.int64).view(np.uint64), np.uint64(2**64 - 1))
+    rank = np.argsort(known, kind="stable")
+    return known[rank], len(known) - rank
+
+
 def _bounds(n: int, share: int) -> tuple[int, int, int]:
     """For a set of n: shingles common with any partner at least, those to find alone, and those among
     which two stand close together (the rest of both sets can't part more)."""
@@ -147,16 +156,13 @@ def near_copies(docs: DataFrame, size: int = SHINGLE, share: int = SHARE) -> Dat
     copies = cut(profile.join(same, ["n_shingles", "s1", "s2"]).where("doc_id <> first").select("doc_id", "first"))
     texts = only(texts, copies.select("doc_id"), "doc_id", "left_anti")
 
-    common = (texts.select("text").mapInArrow(_repeated(size), "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
-              .where(F.col("n") >= FREQUENT).orderBy(F.desc("n"), "key").limit(LISTED).toPandas())
-    known = np.append(common["key"].to_numpy(np.int64).view(np.uint64), np.uint64(2**64 - 1))
-    rank = np.argsort(known, kind="stable")
-    frequent = spark.sparkContext.broadcast((known[rank], len(known) - rank))
+    frequent = spark.sparkContext.broadcast(frequent_shingles(texts, size))
 
     entries = texts.mapInArrow(_entries(size, share, frequent), "key long, doc_id long, n int, most int, weight byte")
-    limits = (entries.groupBy("key").agg(F.count("*").alias("c"), F.min("n").alias("least"), F.max("most").alias("top"))
-              .where("c > 1").drop("c"))
-    entries = cut(entries.join(limits, "key").where("most >= least and n <= top").drop("least", "top"))
+    repeated = entries.groupBy("key").agg(F.count("*").alias("c")).where("c > 1").select("key")
+    entries = cut(entries.join(repeated, "key"))
+    limits = entries.groupBy("key").agg(F.min("n").alias("least"), F.max("most").alias("top"))
+    entries = entries.join(limits, "key").where("most >= least and n <= top").drop("least", "top")
 
     pivot = entries.groupBy("key").agg(F.min(F.struct("n", "doc_id", "most")).alias("p"))
     pairs = (entries.join(pivot, "key").where("doc_id <> p.doc_id and n <= p.most and p.n <= most")
