@@ -39,7 +39,8 @@ def order_frames(headers: DataFrame, rows_per_bucket: int = 200_000) -> DataFram
     would sort a very long series in one task, so each series is cut into
     ceil(n / rows_per_bucket) ranges of its sort key; frames are ranked inside
     a range and a range's offset is the count of frames in the earlier ranges
-    of the series. Exact for any split; null and NaN keys go to the last range.
+    of the series. Exact for any split; null and minus
+    infinity go to the first range, NaN and infinity to the last.
     """
     h = headers.withColumn("sort_key", sort_key())
     finite = F.col("sort_key").isNotNull() & ~F.isnan("sort_key") & (F.abs("sort_key") < F.lit(1e300))
@@ -49,11 +50,13 @@ def order_frames(headers: DataFrame, rows_per_bucket: int = 200_000) -> DataFram
     stats = stats.withColumn("_nb", F.greatest(F.lit(1), F.ceil(F.col("_n") / rows_per_bucket).cast("int")))
     h = h.join(stats.select("series_uid", "_nb", "_lo", "_hi"), "series_uid")
     span = F.col("_hi") - F.col("_lo")
-    bucket = (F.when(~finite, F.col("_nb") - 1)
+    first = F.col("sort_key").isNull() | (F.col("sort_key") <= F.lit(-1e300))
+    bucket = (F.when(first, F.lit(0)).when(~finite, F.col("_nb") - 1)
               .when((F.col("_nb") == 1) | (span <= 0), F.lit(0))
               .otherwise(F.least(F.floor((F.col("sort_key") - F.col("_lo")) / span * F.col("_nb")).cast("int"),
                                  F.col("_nb") - 1)))
-    h = h.withColumn("_b", bucket.cast("int"))
+    # Dealt out by range, or a join on the series alone would leave all its ranges in one task.
+    h = h.withColumn("_b", bucket.cast("int")).repartition("series_uid", "_b")
     order = Window.partitionBy("series_uid", "_b").orderBy(
         F.col("sort_key").asc_nulls_first(), "path", "frame_no")
     local = h.withColumn("_lr", F.row_number().over(order) - 1)

@@ -46,7 +46,7 @@ def negatives_below(by_score: DataFrame, group_cols: list[str], score: str, rang
     qs = [i / ranges for i in range(1, ranges)]
     bounds = by_score.groupBy(*group_cols).agg(F.percentile_approx(score, qs, 10 * ranges).alias("_bounds"))
     cut = by_score.join(bounds, group_cols).withColumn(
-        "_r", F.size(F.filter("_bounds", lambda b: b < F.col(score)))).drop("_bounds")
+        "_r", F.size(F.filter("_bounds", lambda b: b < F.col(score)))).drop("_bounds").repartition(*group_cols, "_r")
     below = Window.partitionBy(*group_cols, "_r").orderBy(score).rowsBetween(Window.unboundedPreceding, -1)
     local = cut.withColumn("_lnb", F.coalesce(F.sum("_n").over(below), F.lit(0)))
     totals = cut.groupBy(*group_cols, "_r").agg(F.sum("_n").alias("_rn"))

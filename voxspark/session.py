@@ -52,6 +52,9 @@ class HadoopFS:
     def exists(self, path: str) -> bool:
         return bool(self._fs.exists(self._p(path)))
 
+    def is_folder(self, path: str) -> bool:
+        return self.exists(path) and bool(self._fs.getFileStatus(self._p(path)).isDirectory())
+
     def size(self, path: str) -> int:
         """Total bytes of a file or of all files below a folder."""
         return int(self._fs.getContentSummary(self._p(path)).getLength())

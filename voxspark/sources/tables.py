@@ -100,6 +100,14 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(root, name))
 
 
+def stream_source(spark: SparkSession, root: str, name: str) -> tuple[str, str]:
+    """Folder and file pattern to stream table ``name`` from, stored as one file or as a folder of part files."""
+    path = table_path(root, name)
+    if HadoopFS(spark, path).is_folder(path):
+        return path, "*.parquet"
+    return root, f"{name}.parquet"
+
+
 def read_or_empty(spark: SparkSession, path: str, schema: T.StructType, fmt: str = "parquet",
                   **options) -> DataFrame:
     """Read a table, or an empty one of ``schema`` when the path is missing or has no bytes.

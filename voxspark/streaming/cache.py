@@ -39,7 +39,8 @@ def cache_build_stream(spark: SparkSession, frames_source: str, labels_raw: Data
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         state = store.current() or {}
-        if batch_id in [b for b in (state.get("batches") or []) if isinstance(b, int)]:
+        tag = f"{work_dir}#{batch_id}"  # other builds and streams of the store number their batches alike
+        if tag in (state.get("batches") or []):
             return
         batch.select(*columns).write.mode("overwrite").parquet(f"{staging}/batch_id={batch_id}")
         arrived = spark.read.schema(CT_FRAMES).parquet(f"{staging}/batch_id={batch_id}")
@@ -52,7 +53,7 @@ def cache_build_stream(spark: SparkSession, frames_source: str, labels_raw: Data
               if store.fs.exists(f"{staging}/batch_id={b}/_SUCCESS")]).select(*columns)
         frames = staged.join(touched, "series_uid", "left_semi")
         process_batch(spark, store, frames, touched, usable, params, report, restore_meta=seed_meta,
-                      batch_tag=batch_id)
+                      batch_tag=tag)
 
     stream = (spark.readStream.schema(CT_FRAMES).option("maxFilesPerTrigger", files_per_batch).option("pathGlobFilter", file_glob)
               .parquet(frames_source))
