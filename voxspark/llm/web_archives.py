@@ -126,7 +126,9 @@ def read_packages(packages: DataFrame, folder: str) -> DataFrame:
             yield pa.record_batch([pa.array(c, t) for c, t in zip(zip(*found), types)], names)
 
     places = packages.mapInArrow(locate, "path string, start long, size long")
-    places = places.repartition(F.col("path"), F.floor(F.col("start") / (8 << 20))).sortWithinPartitions("path", "start")
+    # A fixed number of tasks: the places are small rows, but each stands for a record to read.
+    tasks = int(packages.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    places = places.repartition(tasks, "path", F.floor(F.col("start") / (1 << 20))).sortWithinPartitions("path", "start")
     return places.mapInArrow(read, "page_id long, url string, record_type string, refers_to long, payload_bytes long, "
                                    "payload_digest string, payload binary")
 
