@@ -17,6 +17,14 @@ def cut(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def free_disk(spark: SparkSession) -> None:
+    """Remove shuffle files and checkpoints that no table needs any more.
+
+    Spark does so once the driver has collected its garbage, which may not happen between two long steps.
+    """
+    spark.sparkContext._jvm.System.gc()
+
+
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root}/{name}.parquet")
 

@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from voxspark.llm.components import components
-from voxspark.llm.frames import cut, only, table
+from voxspark.llm.frames import cut, free_disk, only, table
 from voxspark.llm.words import mix, shingle_sets
 
 SALT = np.uint64(0x5851F42D4C957F2D)
@@ -159,19 +159,20 @@ def near_copies(docs: DataFrame, size: int = SHINGLE, share: int = SHARE) -> Dat
     frequent = spark.sparkContext.broadcast(frequent_shingles(texts, size))
 
     entries = texts.mapInArrow(_entries(size, share, frequent), "key long, doc_id long, n int, most int, weight byte")
-    repeated = entries.groupBy("key").agg(F.count("*").alias("c")).where("c > 1").select("key")
-    entries = cut(entries.join(repeated, "key"))
-    limits = entries.groupBy("key").agg(F.min("n").alias("least"), F.max("most").alias("top"))
-    entries = entries.join(limits, "key").where("most >= least and n <= top").drop("least", "top")
+    limits = entries.groupBy("key").agg(F.count("*").alias("c"), F.min("n").alias("least"), F.max("most").alias("top"))
+    entries = cut(entries.join(limits.where("c > 1"), "key").where("most >= least and n <= top").drop("c", "least", "top"))
+    free_disk(spark)
 
     pivot = entries.groupBy("key").agg(F.min(F.struct("n", "doc_id", "most")).alias("p"))
     pairs = (entries.join(pivot, "key").where("doc_id <> p.doc_id and n <= p.most and p.n <= most")
              .groupBy(F.col("p.doc_id").alias("a"), F.col("doc_id").alias("b")).agg(F.sum("weight").alias("w"), F.min("p.n").alias("n"))
              .where(F.col("w") >= F.least(F.lit(SHARED), F.ceil(F.col("n") * share / 100))))
     links = cut(_verify(pairs.select("a", "b"), texts, size, share))
+    free_disk(spark)
 
     joined = components(links).withColumnRenamed("node", "doc_id")
     rest = cut(entries.join(joined, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id")))
+    free_disk(spark)
     mixed = rest.groupBy("key").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x < y").select("key")
     rest = rest.join(mixed, "key")
     other = rest.select("key", *(F.col(c).alias(f"{c}_2") for c in ("doc_id", "n", "most", "component", "weight")))
@@ -179,7 +180,8 @@ def near_copies(docs: DataFrame, size: int = SHINGLE, share: int = SHARE) -> Dat
              .groupBy(F.col("doc_id").alias("a"), F.col("doc_id_2").alias("b"))
              .agg(F.sum(F.least("weight", "weight_2")).alias("w"), F.min(F.least("n", "n_2")).alias("n"))
              .where(F.col("w") >= F.least(F.lit(SHARED), F.ceil(F.col("n") * share / 100))))
-    links = links.union(_verify(pairs.select("a", "b"), texts, size, share))
+    links = links.union(cut(_verify(pairs.select("a", "b"), texts, size, share)))
+    free_disk(spark)
     links = links.union(copies.select(F.col("doc_id").alias("a"), F.col("first").alias("b")))
     groups = components(links).withColumnRenamed("node", "doc_id")
     return profile.join(groups, "doc_id", "left").select(
