@@ -16,9 +16,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from voxspark.llm.frames import BROADCAST_ROWS, cut, table
+from voxspark.llm.frames import BROADCAST_ROWS, cut, free_disk, only, table
 from voxspark.llm.near_copies import frequent_shingles
-from voxspark.llm.words import EXACT, blocks, shingle_hashes, word_hashes, word_spans
+from voxspark.llm.words import EXACT, SPACES, blocks, mix, shingle_hashes, word_hashes, word_spans
 
 SHINGLE, SHARE = 5, 75
 PLACE = ["doc_id", "line_no"]
@@ -29,25 +29,28 @@ class Lines(NamedTuple):
 
     row: np.ndarray
     number: np.ndarray
-    text: np.ndarray  # hash of the exact text
     sizes: np.ndarray
     line: np.ndarray  # of each shingle
     place: np.ndarray  # of each shingle within its line
     shingles: np.ndarray
 
 
+def line_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Row of a block, number within the row, first byte and end of every line."""
+    starts = np.unique(np.concatenate([offsets[:-1], np.flatnonzero(data == 10) + 1]))
+    starts = starts[starts < len(data)]
+    ends = np.append(starts[1:], len(data))[:len(starts)]
+    ends = ends - (data[ends - 1] == 10)
+    of = np.searchsorted(offsets, starts, "right") - 1
+    return of, np.arange(len(starts)) - np.searchsorted(starts, offsets[of]), starts, ends
+
+
 def line_sets(texts: pa.Array, known: np.ndarray, order: np.ndarray) -> Iterator[Lines]:
     """Lines by blocks of texts; a line with fewer words than a shingle is one shingle."""
     for row, data, offsets in blocks(texts):
-        breaks = np.flatnonzero(data == 10)
-        starts = np.unique(np.concatenate([offsets[:-1], breaks + 1]))
-        starts = starts[starts < len(data)]
+        of, number, starts, ends = line_spans(data, offsets)
         if not len(starts):
             continue
-        ends = np.append(starts[1:], len(data))
-        ends = ends - (data[ends - 1] == 10)
-        of = np.searchsorted(offsets, starts, "right") - 1
-        number = np.arange(len(starts)) - np.searchsorted(starts, offsets[of])
         a, b, cuts = word_spans(data, np.append(starts, len(data)))
         words, count = word_hashes(data, a, b), np.diff(cuts)
         line = np.repeat(np.arange(len(starts)), count)
@@ -68,18 +71,20 @@ def line_sets(texts: pa.Array, known: np.ndarray, order: np.ndarray) -> Iterator
         used = sizes > 0
         rank = np.cumsum(used) - 1
         first = np.cumsum(sizes) - sizes
-        yield Lines(row + of[used], number[used], word_hashes(data, starts[used], ends[used], EXACT), sizes[used],
-                    rank[line], np.arange(len(line)) - first[line], shingles)
+        yield Lines(row + of[used], number[used], sizes[used], rank[line], np.arange(len(line)) - first[line], shingles)
 
 
 def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    none = np.array([2**64 - 1], np.uint64), np.ones(1, np.int64)
+    """Two hashes of the exact text of every line with words."""
     for batch in batches:
         docs = batch.column(0).to_numpy()
-        for x in line_sets(batch.column(1), *none):
-            words = np.bincount(x.line, (x.shingles >> np.uint64(40)).astype(float), len(x.row)).astype(np.int64)
-            yield pa.record_batch([pa.array(x.text.view(np.int64)), pa.array(words), pa.array(docs[x.row]),
-                                   pa.array(x.number.astype(np.int32))], ["text", "words", *PLACE])
+        for row, data, offsets in blocks(batch.column(1)):
+            of, number, starts, ends = line_spans(data, offsets)
+            filled = np.append(0, np.cumsum(~SPACES[data]))
+            used = filled[ends] > filled[starts]
+            text, check = (word_hashes(data, starts[used], ends[used], codes) for codes in (EXACT, mix(EXACT)))
+            yield pa.record_batch([pa.array(text.view(np.int64)), pa.array(check.view(np.int64)), pa.array(docs[row + of[used]]),
+                                   pa.array(number[used].astype(np.int32))], ["text", "check", *PLACE])
 
 
 def _prefixes(share: int, frequent):
@@ -116,10 +121,10 @@ def repeated_lines(docs: DataFrame, share: int = SHARE) -> DataFrame:
     if their texts are equal. Every other line of a document can stay.
     """
     docs = docs.select(F.col("doc_id").cast("long"), "text").where("doc_id is not null")
-    lines = docs.mapInArrow(_texts, "text long, words long, doc_id long, line_no int")
-    copies = (lines.groupBy("text", "words").agg(F.min(F.struct(*PLACE)).alias("first"), F.count("*").alias("n"))
+    lines = docs.mapInArrow(_texts, "text long, check long, doc_id long, line_no int")
+    copies = (lines.groupBy("text", "check").agg(F.min(F.struct(*PLACE)).alias("first"), F.count("*").alias("n"))
               .where("n > 1").drop("n"))
-    later = cut(lines.join(copies, ["text", "words"]).where(F.struct(*PLACE) != F.col("first")).select(*PLACE, "first"))
+    later = cut(lines.join(copies, ["text", "check"]).where(F.struct(*PLACE) != F.col("first")).select(*PLACE, "first"))
 
     places = later.select(*PLACE)
     frequent = docs.sparkSession.sparkContext.broadcast(frequent_shingles(docs, SHINGLE))
@@ -129,10 +134,12 @@ def repeated_lines(docs: DataFrame, share: int = SHARE) -> DataFrame:
     group = Window.partitionBy("key")
     entries = cut(entries.withColumns({"least": F.min("n").over(group), "c": F.count("*").over(group)})
                   .where("c > 1 and most >= least").drop("least", "c"))
+    free_disk(docs.sparkSession)
 
     lead = entries.groupBy("key").agg(F.min(F.struct("line", "n", "most")).alias("e"))
     pairs = entries.join(lead, "key").where("line > e.line and n <= e.most and e.n <= most").select("line", F.col("e.line").alias("earlier"))
     near = cut(_alike(pairs, docs, share))
+    free_disk(docs.sparkSession)
     done = near.select("line").distinct()
     rest = entries.join(done, "line", "left_anti")
     other = entries.select("key", F.col("line").alias("earlier"), F.col("n").alias("n2"), F.col("most").alias("most2"))
@@ -146,6 +153,7 @@ def _alike(pairs: DataFrame, docs: DataFrame, share: int) -> DataFrame:
     """The pairs (line, earlier) whose whole sets are similar enough."""
     pairs = cut(pairs.distinct())
     used = cut(pairs.select("line.*").union(pairs.select("earlier.*")).distinct())
+    docs = only(docs, cut(used.select("doc_id").distinct()), "doc_id")
     used = F.broadcast(used) if used.count() <= BROADCAST_ROWS else used
     sets = cut(docs.mapInArrow(_sets, "doc_id long, line_no int, x array<long>").join(used, PLACE)
                .select(F.struct(*PLACE).alias("line"), "x"))
