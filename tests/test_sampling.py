@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from voxspark.operators import sampling as s
 from voxspark.operators.ranking import hash_rank, largest_remainder
+from voxspark.plans import selection
 from voxspark.plans.common import usable_labels
 
 
@@ -88,6 +89,11 @@ def test_stratified_kfold_balance(spark):
         s.stratified_kfold(df, 1, seed=9)
 
 
+def test_sample_size_defaults_to_half_of_a_small_table(spark, sf001):
+    n = usable_labels(spark, sf001).count() // 2
+    assert selection.balanced_sample(spark, sf001).count() == selection.stratified_sample(spark, sf001).count() == n
+
+
 def test_kept_selection_on_tables(spark, sf001):
     usable = usable_labels(spark, sf001)
     n = usable.count()

@@ -45,14 +45,22 @@ def select_series(spark: SparkSession, root: str) -> DataFrame:
     return sel.select("series_uid", PRIMARY_LABEL)
 
 
-def balanced_sample(spark: SparkSession, root: str, n: int = MAX_SERIES) -> DataFrame:
-    """Exact balanced sample of n usable series with its shuffled order."""
-    return ops.balanced_sample(usable_labels(spark, root), n, SEED).select("series_uid", PRIMARY_LABEL, "pos")
+def _sample_size(usable: DataFrame) -> int:
+    """Rows of a sample whose size isn't given: MAX_SERIES, or half of the usable rows if there are no more than that."""
+    count = usable.count()
+    return MAX_SERIES if count > MAX_SERIES else count // 2
 
 
-def stratified_sample(spark: SparkSession, root: str, n: int = MAX_SERIES) -> DataFrame:
-    """Exact stratified sample of n usable series (n below the usable count)."""
-    return ops.stratified_sample(usable_labels(spark, root), n, SEED).select("series_uid", PRIMARY_LABEL)
+def balanced_sample(spark: SparkSession, root: str, n: int | None = None) -> DataFrame:
+    """Exact balanced sample of n usable series with its shuffled order; a given n is never lowered."""
+    usable = usable_labels(spark, root)
+    return ops.balanced_sample(usable, _sample_size(usable) if n is None else n, SEED).select("series_uid", PRIMARY_LABEL, "pos")
+
+
+def stratified_sample(spark: SparkSession, root: str, n: int | None = None) -> DataFrame:
+    """Exact stratified sample of n usable series; a given n must be below the usable count."""
+    usable = usable_labels(spark, root)
+    return ops.stratified_sample(usable, _sample_size(usable) if n is None else n, SEED).select("series_uid", PRIMARY_LABEL)
 
 
 def train_valid_split(spark: SparkSession, root: str) -> DataFrame:
