@@ -64,6 +64,13 @@ def test_approx_auc_within_bound(spark):
             assert abs(e["auc"] - a["auc"]) <= 0.005, g
 
 
+def test_approx_auc_with_few_negatives_below_a_large_tie(spark):
+    # Made-up scores: nearly all positives share one value, and the negatives lie just below it.
+    rows = [(1.0, 0.5)] * 9000 + [(1.0, i / 2000) for i in range(1000)] + [(0.0, 0.4999)] * 10
+    df = _scores(spark, {"a": rows})
+    assert abs(m.approx_auc(df, ["g"]).first()["auc"] - _brute_auc(rows)) <= 0.005
+
+
 def test_sigmoid_extremes(spark):
     df = spark.createDataFrame([(800.0,), (-800.0,), (float("nan"),), (0.0,)], "x double")
     from voxspark.functions.columns import sigmoid

@@ -158,11 +158,12 @@ def approx_auc(df: DataFrame, group_cols: list[str], target: str = "target", sco
     Pass one: per group, ``bins - 1`` quantile edges of the scores from Spark's
     bounded-memory percentile sketch. Pass two: every row falls in the bin found
     by a binary search over the edges (log2(bins) steps inside the JVM); per
-    (group, bin) only positive and negative counts plus the bin's score range are
-    kept. Pairs in different bins are ordered exactly; pairs within a bin whose
-    scores are all equal are exact ties; pairs within a mixed bin count one half,
-    so the error is at most half the largest bin's share of negatives (about
-    1 / (2 x bins) plus the sketch's rank error). n_pos and n_neg are exact.
+    (group, bin) only positive and negative counts are kept. Scores equal to an
+    edge have a bin of their own, so large ties are exact. Pairs in different
+    bins are ordered exactly; pairs between the same two edges count one half. As
+    such a bin holds about 1 / bins of all rows, it holds at most 2 / bins of the
+    larger class, so the error is at most 1 / bins plus the sketch's rank error.
+    n_pos and n_neg are exact.
     """
     s = df.filter(F.col(score).isNotNull() & ~F.isnan(F.col(score)))
     probs = [i / bins for i in range(1, bins)]
@@ -181,7 +182,8 @@ def approx_auc(df: DataFrame, group_cols: list[str], target: str = "target", sco
             .otherwise(F.struct(st["lo"].alias("lo"), F.floor((st["lo"] + st["hi"]) / 2).cast("int").alias("hi")))
         ).otherwise(st),
         lambda st: st["lo"])
-    binned = joined.withColumn("_bin", search).groupBy(*group_cols, "_bin").agg(
+    edge = F.coalesce((F.get("_edges", F.col("_below")) == F.col(score)).cast("int"), F.lit(0))
+    binned = joined.withColumn("_below", search).withColumn("_bin", 2 * F.col("_below") + edge).groupBy(*group_cols, "_bin").agg(
         F.count_if(F.col(target) == 1).alias("_p"), F.count_if(F.col(target) == 0).alias("_n"))
     below = Window.partitionBy(*group_cols).orderBy("_bin").rowsBetween(Window.unboundedPreceding, -1)
     binned = binned.withColumn("_nb", F.coalesce(F.sum("_n").over(below), F.lit(0)))
