@@ -2,6 +2,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from voxspark.operators import augment as aug
+from voxspark.plans import augmentation
 from voxspark.operators.labels import swap_lr_labels
 from voxspark.plans.common import label_catalog, usable_labels
 from voxspark.sources.tables import read_table
@@ -51,6 +52,16 @@ def test_aug_plan_rates(spark):
     assert plan["scale"].between(0.9, 1.1).all() and plan["shift"].between(-0.05, 0.05).all()
 
 
+def test_labels_beside_augmented_volumes(spark, sf001, tmp_path):
+    augmentation.augment_volumes(spark, sf001, labels_dir=f"{tmp_path}/labels")
+    plain = {r.series_uid: r for r in usable_labels(spark, sf001).collect()}
+    rows = spark.read.parquet(f"{tmp_path}/labels").collect()
+    assert rows
+    for r in rows:
+        source = "right_mca" if r.flip_width else "left_mca"
+        assert r.left_mca == plain[r.series_uid][source]
+
+
 def test_augment_keeps_values_without_jitter(spark, sf001):
     slices = read_table(spark, sf001, "cache_slices").dropDuplicates(["series_uid", "z"])
     plan = aug.aug_plan(slices.select("series_uid").distinct(), 1, 42).withColumn("do_scale", F.lit(False))

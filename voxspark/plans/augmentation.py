@@ -14,6 +14,7 @@ from voxspark.plans.common import label_catalog, usable_labels
 from voxspark.plans.selection import SEED, VALID_FRACTION, kept_labels
 from voxspark.operators.sampling import train_valid_split
 from voxspark.plans.sql import USABLE_LABELS_SQL
+from voxspark.session import new_work_dir
 from voxspark.sources.tables import read_table
 
 EPOCH = 1
@@ -57,8 +58,13 @@ def _training_plan(spark: SparkSession, root: str, epoch: int):
     return train, ops.aug_plan(train.select("series_uid"), epoch, SEED)
 
 
-def augment_volumes(spark: SparkSession, root: str, epoch: int = EPOCH, mode: str = "gated") -> DataFrame:
-    """Epoch augmentations of the training series' volumes, noise off."""
+def augment_volumes(spark: SparkSession, root: str, epoch: int = EPOCH, mode: str = "gated",
+                    labels_dir: str | None = None) -> DataFrame:
+    """Epoch augmentations of the training series' volumes, noise off.
+
+    Their labels are written to ``labels_dir`` (a fresh work folder by default).
+    """
+    augmented_labels(spark, root, epoch).write.mode("errorifexists").parquet(labels_dir or new_work_dir(spark, "augmented-labels"))
     _, plan = _training_plan(spark, root, epoch)
     return ops.augment_volumes(_slices(spark, root), plan, mode, SEED, epoch, with_noise=False).select(
         "series_uid", "z", "pixels")

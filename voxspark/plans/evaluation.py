@@ -9,6 +9,7 @@ from voxspark.operators import metrics as ops
 from voxspark.plans.common import label_catalog, long_labels, usable_labels
 from voxspark.plans.labels import POSITIVE_WEIGHTS_SQL
 from voxspark.plans.sql import OOF_PROBS_SQL, auc_sql, is_nan
+from voxspark.session import new_work_dir
 from voxspark.sources.tables import read_table
 
 
@@ -36,9 +37,14 @@ def oof_auc(spark: SparkSession, root: str) -> DataFrame:
     return ops.oof_auc(_probs(spark, root))
 
 
-def fold_summary(spark: SparkSession, root: str) -> DataFrame:
-    """Fold summary: macro AUC per fold (-1.0 if not evaluable) plus 'overall_oof'."""
-    return ops.fold_summary(_probs(spark, root))
+def fold_summary(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Fold summary: macro AUC per fold (-1.0 if not evaluable) plus 'overall_oof'.
+
+    Written to ``out_dir`` (a fresh work folder by default) and read back.
+    """
+    out_dir = out_dir or new_work_dir(spark, "fold-summary")
+    ops.fold_summary(_probs(spark, root)).write.mode("errorifexists").parquet(out_dir)
+    return spark.read.parquet(out_dir)
 
 
 def weighted_bce(spark: SparkSession, root: str) -> DataFrame:
