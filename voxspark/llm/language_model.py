@@ -49,6 +49,15 @@ def _ngrams(words: np.ndarray) -> np.ndarray:
     return np.concatenate([words, mix(before * np.uint64(3) + words)])
 
 
+def _planes(x: np.ndarray) -> bytes:
+    """The lowest bytes of all numbers, then the next ones: the highest are mostly zero, which shuffles well compressed."""
+    return x.view(np.uint8).reshape(-1, x.itemsize).T.tobytes()
+
+
+def _numbers(planes: bytes, kind: str) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(planes, np.uint8).reshape(np.dtype(kind).itemsize, -1).T).view(kind).ravel()
+
+
 def _vocabulary(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         words, counts = np.unique(token_hashes(batch.column(0))[0], return_counts=True)
@@ -56,7 +65,7 @@ def _vocabulary(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _ask(ranges: int):
-    """A block's distinct n-grams by range, with their numbers in its training texts."""
+    """A block's distinct n-grams by range, each as its distance from the one before, with their numbers in its training texts."""
     def run(key: tuple, rows: pa.Table) -> pa.Table:
         words, sizes = token_hashes(rows["text"])
         learn = np.repeat(~rows["held_out"].to_numpy(), sizes)
@@ -65,8 +74,8 @@ def _ask(ranges: int):
         cuts = np.searchsorted(grams, _borders(ranges)).tolist()
         found = [(a, b, k) for k, (a, b) in enumerate(zip(cuts[:-1], cuts[1:])) if b > a]
         return pa.table({"block": pa.array([key[0].as_py()] * len(found), pa.int64()), "part": pa.array([k for *_, k in found], pa.int64()),
-                         "grams": pa.array([grams[a:b].tobytes() for a, b, _ in found], pa.binary()),
-                         "counts": pa.array([counts[a:b].tobytes() for a, b, _ in found], pa.binary())})
+                         "grams": pa.array([_planes(np.diff(grams[a:b], prepend=np.uint64(0))) for a, b, _ in found], pa.binary()),
+                         "counts": pa.array([_planes(counts[a:b]) for a, b, _ in found], pa.binary())})
     return run
 
 
@@ -76,13 +85,13 @@ def _borders(ranges: int) -> np.ndarray:
 
 def _answer(key: tuple, rows: pa.Table) -> pa.Table:
     """The counts over all blocks of each n-gram that a block asked for."""
-    asked = [np.frombuffer(x, np.uint64) for x in rows["grams"].to_pylist()]
-    counts = np.concatenate([np.frombuffer(x, "<u4") for x in rows["counts"].to_pylist()])
+    asked = [np.cumsum(_numbers(x, "<u8"), dtype=np.uint64) for x in rows["grams"].to_pylist()]
+    counts = np.concatenate([_numbers(x, "<u4") for x in rows["counts"].to_pylist()])
     grams, where = np.unique(np.concatenate(asked), return_inverse=True)
     total = np.bincount(where, counts, len(grams)).astype("<u8")[where]
     ends = np.cumsum([len(a) for a in asked])
     return pa.table({"block": rows["block"], "part": rows["part"], "totals": pa.array(
-        [total[e - len(a):e].tobytes() for a, e in zip(asked, ends)], pa.binary())})
+        [_planes(total[e - len(a):e]) for a, e in zip(asked, ends)], pa.binary())})
 
 
 def _traverse(tokens: int, words: int):
@@ -90,7 +99,7 @@ def _traverse(tokens: int, words: int):
     def run(texts: pa.Table, answers: pa.Table) -> pa.Table:
         now, sizes = token_hashes(texts["text"])
         _, where = np.unique(_ngrams(now), return_inverse=True)
-        totals = np.frombuffer(b"".join(answers.sort_by("part")["totals"].to_pylist()), "<u8")[where].astype(float)
+        totals = np.concatenate([_numbers(x, "<u8") for x in answers.sort_by("part")["totals"].to_pylist()])[where].astype(float)
         one, two = totals[:len(now)], totals[len(now):]
         state = np.append(0.0, one[:-1])  # of the token before; a text starts in the state of its block's ends
         ends = np.cumsum(sizes)
