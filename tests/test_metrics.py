@@ -93,3 +93,11 @@ def test_negatives_below_exact_with_few_ranges(spark):
     for (g, s), nb in got.items():
         assert nb == sum(n for (g2, s2), n in table.items() if g2 == g and s2 < s)
     assert len(got) == len(table)
+
+
+def test_folds_without_scores_keep_their_summary_row(spark):
+    summary = spark.createDataFrame([("0", 0.8), ("2", -1.0), ("overall_oof", 0.7)], "fold string, best_auc double")
+    rows = {r["fold"]: r["best_auc"] for r in m.with_all_folds(summary, 4).collect()}
+    assert rows == {"0": 0.8, "1": -1.0, "2": -1.0, "3": -1.0, "overall_oof": 0.7}
+    rows = {r["fold"]: r["best_auc"] for r in m.with_all_folds(summary.limit(0), 2).collect()}
+    assert math.isnan(rows.pop("overall_oof")) and rows == {"0": -1.0, "1": -1.0}

@@ -138,6 +138,17 @@ def fold_summary(probs: DataFrame) -> DataFrame:
     return folds.unionByName(overall)
 
 
+def with_all_folds(summary: DataFrame, k: int) -> DataFrame:
+    """The summary (fold, best_auc) of one k-fold run with a row for each of its folds and for all together.
+
+    A fold that no model could score counts as not evaluable (-1.0); so does the pooled row (NaN) if none could.
+    """
+    names = summary.sparkSession.range(k).select(F.col("id").cast("string").alias("fold"))
+    names = names.union(summary.sparkSession.range(1).select(F.lit(OVERALL)))
+    missing = F.when(F.col("fold") == OVERALL, F.lit(NAN)).otherwise(F.lit(-1.0))
+    return names.join(summary, "fold", "left").select("fold", F.coalesce("best_auc", missing).alias("best_auc"))
+
+
 def weighted_bce(probs: DataFrame, weights: DataFrame, group_cols: list[str]) -> DataFrame:
     """Mean positive-weighted binary cross-entropy of the logits per group.
 

@@ -160,6 +160,6 @@ def cross_validate_kfold(spark: SparkSession, root: str, k: int = N_FOLDS, out_d
     oof.withColumn("cv_id", F.lit(0).cast("long")).write.mode("errorifexists").parquet(f"{out_dir}/oof_long")
     oof = spark.read.parquet(f"{out_dir}/oof_long")
     wide_oof(oof, LABEL_COLUMNS).write.mode("errorifexists").parquet(f"{out_dir}/oof_wide")
-    summary = mx.fold_summary(oof).select("fold", "best_auc")
+    summary = mx.with_all_folds(mx.fold_summary(oof).select("fold", "best_auc"), k)
     summary.write.mode("errorifexists").parquet(f"{out_dir}/summary")
     return spark.read.parquet(f"{out_dir}/summary")
