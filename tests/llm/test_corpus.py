@@ -77,6 +77,22 @@ def test_leaks(spark, docs):
     assert {(r.doc_id, r.item_id) for r in got.collect()} == {(9, 1), (10, 1), (9, 5), (10, 5)}
 
 
+def test_leaks_of_many_and_long_benchmark_texts(spark):
+    items = [(i, " ".join(prose(1000 + i, 500 if i == 7 else 38))) for i in range(1100)]
+    texts = [(i, " ".join(prose(5000 + i, 60) + [t] + prose(9000 + i, 60)), "s") for i, t in items]
+    got = contamination.leaks(spark.createDataFrame(texts, DOCS), spark.createDataFrame(items, "item_id long, text string"))
+    assert sorted((r.doc_id, r.item_id) for r in got.collect()) == [(i, i) for i, _ in items]
+
+
+def test_leaks_of_frequent_words_among_rare_ones(spark):
+    words = "what is the name of the first one".split()
+    texts = [(i, " ".join(sorted(words, reverse=i % 2 == 0)), "s") for i in range(300)]
+    texts.append((999, " ".join(prose(1, 40) + words + prose(2, 40)), "s"))
+    items = [(1, " ".join(words)), (2, " ".join(prose(1, 40))), (3, " ".join(prose(2, 40)))]
+    got = contamination.leaks(spark.createDataFrame(texts, DOCS), spark.createDataFrame(items, "item_id long, text string"))
+    assert {r.item_id for r in got.where("doc_id = 999").collect()} == {1, 2, 3}
+
+
 def test_language_model(docs):
     got = {r.doc_id: r for r in language_model.score_texts(docs, F.col("doc_id") == 3).collect()}
     texts = {r.doc_id: re.findall(r"[^\x20\x09-\x0D]+", (r.text or "").lower()) + ["."] for r in docs.collect()}

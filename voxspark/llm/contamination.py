@@ -1,8 +1,9 @@
 """Benchmark decontamination by latent semantic retrieval.
 
-Benchmark texts become TF-IDF rows, with document frequencies of the whole corpus. A randomised singular
-value decomposition, whose products are summed up over tasks, gives a latent space of them. Every passage
-of every document is projected into it and compared with all benchmark texts by cosine. What comes near is
+Benchmark texts, long ones in parts, become TF-IDF rows, with document frequencies of the whole corpus. A
+randomised singular value decomposition, whose products are summed up over tasks, gives a latent space with a
+direction for each row, so that none is lost in it. Every passage of every document is projected into it and
+compared with all rows by cosine. What comes near, or holds the rarest words of a benchmark text in one run, is
 checked word by word: by the longest common subsequence, and for paraphrases by the answer as well.
 """
 
@@ -16,13 +17,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from voxspark.llm.frames import cut, table
-from voxspark.llm.words import blocks, word_hashes, word_spans
+from voxspark.llm.words import blocks, shingle_hashes, word_hashes, word_spans
 
-RANK, STEP, NEAR = 256, 16, 0.35
+STEP, NEAR = 16, 0.35
 SAME, ALIKE = 0.75, 0.6
 """Shares of a benchmark text's words found in order: enough alone, and enough with the answer."""
-ITEM_BLOCK = 4_000
-"""Benchmark texts that are searched for at once; more of them take more passes over the documents."""
+PART = 64
+"""Words of a row at most: twice a passage, so that a copied passage comes near the row it is from."""
+RUN = 8
+"""Words of the run that gives a verbatim copy away; shorter benchmark texts are left out."""
+ROW_BLOCK = 512
+"""Rows that are searched for at once; more of them take more passes over the documents."""
 
 
 def _words(texts: pa.Array) -> Iterator[np.ndarray]:
@@ -86,6 +91,11 @@ def latent_space(rows: DataFrame, width: int, rank: int, seed: int = 11, turns:
     return basis
 
 
+def _parts(words: np.ndarray) -> list[np.ndarray]:
+    """The text in as few parts of about equal length as PART allows."""
+    return np.array_split(words, -(-len(words) // PART))
+
+
 def _search(items: list[tuple[int, np.ndarray, np.ndarray]], known, weights, rest: float, basis, same: float, alike: float):
     """Documents' passages against the items: doc_id, item_id, cosine, common (share of words in order)."""
     def vector(words: np.ndarray) -> np.ndarray:
@@ -93,8 +103,14 @@ def _search(items: list[tuple[int, np.ndarray, np.ndarray]], known, weights, res
         out = weights[place] @ basis[place]
         return out / max(np.linalg.norm(out), 1e-9)
 
-    targets = np.array([vector(words) for _, words, _ in items], np.float32).T
-    longest = max(len(words) for _, words, _ in items)
+    parts_of = [_parts(words) for _, words, _ in items]
+    targets = np.array([vector(part) for parts in parts_of for part in parts], np.float32).T
+    owner = np.repeat(np.arange(len(items)), [len(parts) for parts in parts_of])
+    runs: dict[int, list[int]] = {}
+    for k, (_, words, _) in enumerate(items):
+        rarest = int(np.convolve(weights[np.searchsorted(known, words)], np.ones(RUN), "valid").argmax())
+        runs.setdefault(int(shingle_hashes(words[rarest:rarest + RUN], RUN)[0]), []).append(k)
+    run_keys = np.array(sorted(runs), np.uint64)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -109,7 +125,11 @@ def _search(items: list[tuple[int, np.ndarray, np.ndarray]], known, weights, res
                 norm, hits = (np.add.reduceat(x, cuts) for x in (size ** 2, np.where(inside, size, 0) ** 2))
                 pair = lambda x: x + np.append(x[1:], np.zeros_like(x[:1]), axis=0)
                 norm, hits = np.sqrt(pair(norm)), np.sqrt(pair(hits))
-                maybe = np.flatnonzero(hits >= NEAR * norm)  # a cosine can't be above this share
+                maybe = hits >= NEAR * norm  # a cosine can't be above this share
+                own_runs = shingle_hashes(words, RUN)
+                copied = np.flatnonzero(run_keys[np.minimum(np.searchsorted(run_keys, own_runs), len(run_keys) - 1)] == own_runs)
+                maybe[copied // STEP] = True
+                maybe = np.flatnonzero(maybe)
                 if not len(maybe):
                     continue
                 parts = np.unique(np.concatenate([maybe, np.minimum(maybe + 1, len(cuts) - 1)]))
@@ -119,14 +139,16 @@ def _search(items: list[tuple[int, np.ndarray, np.ndarray]], known, weights, res
                     here = place[own][inside[own]]
                     latent[c] = weights[here] @ basis[here]
                 cosines = (latent[maybe] + latent[maybe + 1]) @ targets / norm[maybe, None]
+                near = {(at, owner[row]) for at, row in zip(*np.nonzero(cosines >= NEAR))}
+                near |= {(np.searchsorted(maybe, at // STEP), k) for at in copied for k in runs[int(own_runs[at])]}
                 best: dict[int, tuple] = {}
-                for at, k in zip(*np.nonzero(cosines >= NEAR)):
+                for at, k in near:
                     item, answer = items[k][1:]
                     start = max(0, int(maybe[at]) * STEP - len(item))
                     text = words[start:int(maybe[at]) * STEP + 2 * STEP + len(item)]
                     share = common_words(item, text) / len(item)
                     if share >= same or share >= alike and len(answer) and answer.tobytes() in text.tobytes():
-                        best[k] = max(best.get(k, (0, 0)), (share, float(cosines[at, k])))
+                        best[k] = max(best.get(k, (0, -1)), (share, float(cosines[at, owner == k].max())))
                 found += [(doc, items[k][0], cosine, share) for k, (share, cosine) in best.items()]
             if found:
                 yield pa.record_batch([pa.array(c, t) for c, t in zip(
@@ -134,21 +156,18 @@ def _search(items: list[tuple[int, np.ndarray, np.ndarray]], known, weights, res
     return run
 
 
-def leaks(docs: DataFrame, benchmark: DataFrame, rank: int = RANK, same: float = SAME, alike: float = ALIKE) -> DataFrame:
+def leaks(docs: DataFrame, benchmark: DataFrame, same: float = SAME, alike: float = ALIKE) -> DataFrame:
     """Pairs of a document and a benchmark text that it holds: doc_id, item_id, cosine, common.
 
     benchmark has item_id, text and maybe answer; without that column the last five words are the answer.
     Benchmark texts of fewer than eight words, null or empty ones are left out, as they say nothing about a
-    leak. Rows without doc_id are searched too. Benchmarks are taken in blocks of ITEM_BLOCK texts.
+    leak. Rows without doc_id are searched too. Benchmarks are taken in blocks of about ROW_BLOCK rows.
     """
     spark = docs.sparkSession
     answer = F.col("answer") if "answer" in benchmark.columns else F.lit("")
     asked = benchmark.select(F.col("item_id").cast("long"), "text", answer.alias("answer")).where("text is not null").distinct()
-    found, block = None, []
 
-    def search(block: list) -> DataFrame:
-        texts, answers = (list(_words(pa.array([r[c] for r in block], pa.string()))) for c in ("text", "answer"))
-        items = [(r["item_id"], t, a if len(a) else t[-5:]) for r, t, a in zip(block, texts, answers) if len(t) >= 8]
+    def search(items: list[tuple[int, np.ndarray, np.ndarray]]) -> DataFrame:
         if not items:
             return spark.createDataFrame([], "doc_id long, item_id long, cosine double, common double")
         known = np.unique(np.concatenate([t for _, t, _ in items]))
@@ -156,17 +175,24 @@ def leaks(docs: DataFrame, benchmark: DataFrame, rank: int = RANK, same: float =
         for word, n in docs.select("text").mapInArrow(_frequencies(known), "word long, n long").groupBy("word").agg(F.sum("n")).collect():
             counts[word] = n
         weights = np.log((1 + counts[-1]) / (1 + counts[:-1])).astype(np.float32) + np.float32(0.01)
-        rows = [(np.searchsorted(known, t).tolist(), weights[np.searchsorted(known, t)].tolist()) for _, t, _ in items]
-        rows = spark.createDataFrame(rows, "words array<int>, weights array<float>")
-        basis = latent_space(rows, len(known), rank)
+        rows = []
+        for part in (part for _, words, _ in items for part in _parts(words)):
+            place, often = np.unique(np.searchsorted(known, part), return_counts=True)
+            rows.append((place.tolist(), (weights[place] * often).tolist()))
+        basis = latent_space(spark.createDataFrame(rows, "words array<int>, weights array<float>"), len(known), len(rows))
         rest = float(np.median(weights))
         return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
             _search(items, known, weights, rest, basis, same, alike), "doc_id long, item_id long, cosine double, common double")
 
+    found, block, size = None, [], 0
     for row in asked.toLocalIterator():
-        block.append(row)
-        if len(block) == ITEM_BLOCK:
-            found, block = (cut(search(block)) if found is None else cut(found.union(search(block)))), []
+        text, answer = _words(pa.array([row["text"], row["answer"]], pa.string()))
+        if len(text) < RUN:
+            continue
+        block.append((row["item_id"], text, answer if len(answer) else text[-5:]))
+        size += len(_parts(text))
+        if size >= ROW_BLOCK:
+            found, block, size = (cut(search(block)) if found is None else cut(found.union(search(block)))), [], 0
     last = search(block)
     return last if found is None else found.union(last)
 
