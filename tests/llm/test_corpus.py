@@ -1,5 +1,6 @@
 """The corpus operators on small rows, odd ones included. All texts are made up for these tests."""
 
+import base64
 import math
 import random
 import re
@@ -119,6 +120,15 @@ def test_packing(docs):
         assert at <= 1024
 
 
+def test_packed_sequences_hold_the_texts(docs):
+    table = {int(i): base64.b64decode(t) for t, i in map(bytes.split, open(packing.vocabulary(), "rb"))}
+    pieces = packing.pack(packing.token_pieces(docs, packing.vocabulary())).orderBy("doc_id", "piece").collect()
+    for doc in docs.collect():
+        ids = [i for r in pieces if r.doc_id == doc.doc_id for i in r.ids]
+        assert ids[-1] == packing.END_ID and b"".join(table[i] for i in ids[:-1]).decode() == (doc.text or "")
+    assert all(len(r.ids) == r.length for r in pieces)
+
+
 def test_genetic_packing_keeps_every_item():
     rng = random.Random(5)
     lengths = [rng.randint(1, 99) for _ in range(400)]
