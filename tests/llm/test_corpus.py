@@ -8,6 +8,7 @@ from collections import Counter
 
 import pyarrow as pa
 import pytest
+import tokenizers
 from pyspark.sql import functions as F
 
 from voxspark.llm import bins, chat, contamination, exact_copies, language_model, lines, near_copies, packing, passages, quality, web_archives
@@ -129,6 +130,14 @@ def test_packed_sequences_hold_the_texts(docs):
     assert all(len(r.ids) == r.length for r in pieces)
 
 
+def test_added_tokens_have_their_own_ids(spark):
+    texts = ["one two<|endoftext|> three  <|endoftext|>\n", "<|endoftext|>", "<|endoftext|", "a\u00a0b  c"]
+    whole = tokenizers.Tokenizer.from_file(packing.vocabulary().replace(".tiktoken", ".json"))
+    pieces = packing.token_pieces(spark.createDataFrame([(i, t, "s") for i, t in enumerate(texts)], DOCS), packing.vocabulary())
+    got = {r.doc_id: r.ids[:-1] for r in pieces.collect()}
+    assert got == {i: whole.encode(t, add_special_tokens=False).ids for i, t in enumerate(texts)} and got[1] == [50256]
+
+
 def test_genetic_packing_keeps_every_item():
     rng = random.Random(5)
     lengths = [rng.randint(1, 99) for _ in range(400)]

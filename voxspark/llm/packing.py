@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import os
 import zlib
 from collections.abc import Iterator
@@ -29,15 +30,19 @@ TEXTS = 1024
 def token_pieces(docs: DataFrame, vocabulary: str, capacity: int = 1024, end_id: int = END_ID) -> DataFrame:
     """The token pieces of every document: doc_id, piece, start, length, ids.
 
-    vocabulary is the path of a .tiktoken file, read by the session's driver. A document is its ids and
+    vocabulary is the path of a .tiktoken file, read by the session's driver with the added tokens in the
+    .json file of the same name; where a text holds one, it gets that token's id. A document is its ids and
     end_id; one of more than `capacity` ids is cut so that all pieces but the first are full. A null
     text is empty and gives the end id alone.
     """
     with open(vocabulary, "rb") as file:
-        ranks = docs.sparkSession.sparkContext.broadcast(file.read())
+        ranks = file.read()
+    with open(os.path.splitext(vocabulary)[0] + ".json", encoding="utf-8") as file:
+        added = {token["content"]: token["id"] for token in json.load(file)["added_tokens"]}
+    known = docs.sparkSession.sparkContext.broadcast((ranks, added))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordEncoder(ranks.value)
+        encoder = WordEncoder(*known.value)
         for batch in (b.slice(at, TEXTS) for b in batches for at in range(0, b.num_rows, TEXTS)):
             found, all_ids = [], []
             for doc, ids in zip(batch.column(0).to_pylist(), encoder.encode(batch.column(1))):

@@ -19,16 +19,17 @@ from voxspark.llm.words import EXACT, SPACES, blocks, word_hashes
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 """The vocabulary's published rule for parting a text before merging."""
 OTHER_SPACES = re.compile(rb"\xc2[\x85\xa0]|\xe1\x9a\x80|\xe2\x80[\x80-\x8a\xa8\xa9\xaf]|\xe2\x81\x9f|\xe3\x80\x80")
-"""White space outside ASCII: texts that have any are encoded whole."""
+"""White space outside ASCII: texts that have any are encoded whole, as are those with added tokens."""
 CACHED = 400_000
 
 
 class WordEncoder:
-    """Encodes texts; ranks is the content of a .tiktoken file."""
+    """Encodes texts; ranks is the content of a .tiktoken file, added the ids of tokens that are never split."""
 
-    def __init__(self, ranks: bytes):
+    def __init__(self, ranks: bytes, added: dict[str, int]):
         table = {base64.b64decode(a): int(b) for a, b in map(bytes.split, ranks.splitlines())}
-        self._bpe = tiktoken.Encoding("own", pat_str=SPLIT, mergeable_ranks=table, special_tokens={})
+        self._bpe = tiktoken.Encoding("own", pat_str=SPLIT, mergeable_ranks=table, special_tokens=added)
+        self._added = [token.encode() for token in added]
         self._clear()
 
     def _clear(self) -> None:
@@ -52,9 +53,9 @@ class WordEncoder:
         """The ids of each text as unsigned 32-bit numbers; a null text is empty."""
         for _, data, offsets in blocks(texts):
             raw = data.tobytes()
-            if OTHER_SPACES.search(raw):
+            if OTHER_SPACES.search(raw) or any(token in raw for token in self._added):
                 for a, b in zip(offsets[:-1].tolist(), offsets[1:].tolist()):
-                    yield np.array(self._bpe.encode_ordinary(raw[a:b].decode()), np.uint32)
+                    yield np.array(self._bpe.encode(raw[a:b].decode(), allowed_special="all"), np.uint32)
                 continue
             space = SPACES[data]
             cut = np.zeros(len(data) + 1, bool)
