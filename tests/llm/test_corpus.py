@@ -72,6 +72,13 @@ def test_passages(docs):
     assert {r.doc_id for r in got if not r.kept} >= {10} and {r.doc_id for r in got} <= {1, 2, 3, 4, 9, 10}
 
 
+def test_passages_do_not_depend_on_the_order_of_rows(spark):
+    rows = [(i, " ".join(prose(300 + i // 2, 40) + prose(600 + i, 30)), "s") for i in range(80)]
+    found = [{tuple(r) for r in passages.repeated_passages(spark.createDataFrame(given, DOCS).coalesce(n)).collect()}
+             for given, n in ((rows, 1), (rows[::2] + rows[::-2], 3))]
+    assert found[0] == found[1] and found[0]
+
+
 def test_leaks(spark, docs):
     item, words = " ".join(prose(2, 60)[10:40]), prose(2, 60)[10:40]
     items = [(1, item), (2, " ".join(prose(9, 30))), (3, None), (4, "a b"), (5, " ".join(words[:8] + ["new"] + words[9:]))]
