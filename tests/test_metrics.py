@@ -4,6 +4,7 @@ import random
 from pyspark.sql import functions as F
 
 from voxspark.operators import metrics as m
+from voxspark.plans import evaluation
 
 
 def _brute_auc(rows):
@@ -101,3 +102,9 @@ def test_folds_without_scores_keep_their_summary_row(spark):
     assert rows == {"0": 0.8, "1": -1.0, "2": -1.0, "3": -1.0, "overall_oof": 0.7}
     rows = {r["fold"]: r["best_auc"] for r in m.with_all_folds(summary.limit(0), 2).collect()}
     assert math.isnan(rows.pop("overall_oof")) and rows == {"0": -1.0, "1": -1.0}
+
+
+def test_fold_summary_is_written(spark, sf0001, tmp_path):
+    out = f"{tmp_path}/summary"
+    returned = evaluation.fold_summary(spark, sf0001, out).collect()
+    assert returned and sorted(map(str, spark.read.parquet(out).collect())) == sorted(map(str, returned))
