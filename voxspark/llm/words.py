@@ -7,7 +7,7 @@ is read as bytes and no string object is made for a word.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -57,10 +57,10 @@ def blocks(texts: pa.Array, max_bytes: int = BLOCK_BYTES) -> Iterator[tuple[int,
         row = end
 
 
-def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def word_spans(data: np.ndarray, offsets: np.ndarray, spaces: np.ndarray = SPACES) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Start and end byte of every word, and for each row the number of words before it."""
     inside = np.zeros(len(data) + 1, bool)
-    inside[:-1] = ~SPACES[data]
+    inside[:-1] = ~spaces[data]
     before = np.empty_like(inside)
     before[0] = False
     before[1:] = inside[:-1]
@@ -73,12 +73,17 @@ def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nd
     return starts, ends, np.searchsorted(starts, offsets)
 
 
-def word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, codes: np.ndarray = ANY_CASE) -> np.ndarray:
-    """A 64-bit hash of every word, by default equal for words that differ only in the case of A to Z."""
+def span_hasher(data: np.ndarray, codes: np.ndarray = EXACT) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
+    """A function that gives a 64-bit hash of the bytes from each start to its end, at the same cost for any length."""
     total = np.zeros(len(data) + 1, np.uint64)
     np.cumsum(codes[data] * _power_table(_BASE, len(data)), out=total[1:])
     shift = _power_table(pow(_BASE, -1, 1 << 64), len(data) + 1)
-    return mix((total[ends] - total[starts]) * shift[starts])
+    return lambda starts, ends: mix((total[ends] - total[starts]) * shift[starts])
+
+
+def word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, codes: np.ndarray = ANY_CASE) -> np.ndarray:
+    """A 64-bit hash of every word, by default equal for words that differ only in the case of A to Z."""
+    return span_hasher(data, codes)(starts, ends)
 
 
 def shingle_hashes(words: np.ndarray, size: int) -> np.ndarray:
