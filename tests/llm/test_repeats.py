@@ -34,7 +34,7 @@ def brute_force(texts: list[str | None], size: int) -> list[tuple[int, int, int,
 
 @pytest.mark.parametrize("crowd", [50_000, 1])
 def test_equals_brute_force(spark, monkeypatch, crowd):
-    monkeypatch.setattr(repeats.repeated_runs, "__defaults__", (200, 100, 40, crowd))
+    monkeypatch.setattr(repeats.repeated_runs, "__defaults__", (200, 100, 100, crowd))
     texts = made_up_texts(crowd)
     rows = [(i, t, "s") for i, t in enumerate(texts)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, mark string").repartition(3)
@@ -50,7 +50,7 @@ def test_rows_without_id_and_empty_tables(spark):
     assert repeats.strip_repeats(spark.createDataFrame([], schema)).isEmpty()
 
 
-@pytest.mark.parametrize("shard", [60, 1 << 18])
+@pytest.mark.parametrize("shard", [60, 1 << 16])
 def test_merged_transforms_find_all_repeats(monkeypatch, shard):
     monkeypatch.setattr(transforms, "SHARD", shard)
     texts = [t.encode() for t in made_up_texts(7) if t and len(t) >= SIZE]

@@ -16,12 +16,12 @@ BITS = 27
 
 
 def slots(hashes: np.ndarray) -> np.ndarray:
-    return (hashes >> np.uint64(64 - BITS)).astype(np.int64)
+    return (hashes & np.uint64((1 << BITS) - 1)).astype(np.int64)
 
 
 def slot(key: Column) -> Column:
-    """The slot of a hash that is stored as long."""
-    return F.shiftrightunsigned(key, 64 - BITS)
+    """The slot of a hash that is stored as long, its lowest bits."""
+    return key.bitwiseAND(F.lit((1 << BITS) - 1))
 
 
 def slot_set(rows: DataFrame) -> Broadcast:

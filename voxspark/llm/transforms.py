@@ -13,7 +13,7 @@ import numpy as np
 
 from voxspark.llm.words import span_hasher
 
-SHARD = 1 << 18
+SHARD = 1 << 16
 """Bytes of the strings that one transform is built of, about."""
 
 
