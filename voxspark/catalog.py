@@ -21,15 +21,6 @@ LABEL_COLUMNS = (
 # The primary label: the stratification key of every sample and split.
 PRIMARY_LABEL = "aneurysm_present"
 
-# Left/right partner columns, swapped when a volume is mirrored left to right.
-MIRROR_PAIRS = (
-    ("left_infraclinoid_ica", "right_infraclinoid_ica"),
-    ("left_supraclinoid_ica", "right_supraclinoid_ica"),
-    ("left_mca", "right_mca"),
-    ("left_aca", "right_aca"),
-    ("left_pcom", "right_pcom"),
-)
-
 # Texts read as a missing value in an id column (the pandas default NA tokens).
 MISSING_TOKENS = (
     "", "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan",

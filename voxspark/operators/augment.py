@@ -18,8 +18,11 @@ SHIFT_RANGE = (-0.05, 0.05)
 NOISE_SIGMA = 0.02
 
 
-def aug_plan(ids: DataFrame, epoch: int, seed: int, p: float = 0.5) -> DataFrame:
-    """Per (series, epoch): four coins with probability p and the scale and shift draws."""
+def aug_plan(ids: DataFrame, epoch: int | F.Column, seed: int, p: float = 0.5) -> DataFrame:
+    """Per (series, epoch): four coins with probability p and the scale and shift draws.
+
+    ``epoch`` is one epoch for all rows, or a column of ``ids``.
+    """
     def u(name):
         return hash_unit(seed, "series_uid", F.lit(epoch), salt=name)
     lo_s, hi_s = SCALE_RANGE
@@ -60,7 +63,7 @@ def jitter(pixels: F.Column, scale: F.Column, shift: F.Column) -> F.Column:
     return F.transform(pixels, lambda x: x * s + b)
 
 
-def noise(pixels: F.Column, seed: int, epoch: int, sigma: float = NOISE_SIGMA) -> F.Column:
+def noise(pixels: F.Column, seed: int, epoch: int | F.Column, sigma: float = NOISE_SIGMA) -> F.Column:
     """x + e, e ~ N(0, sigma) from xxhash64(seed, epoch, series, z, index), as float."""
     def add(x, i):
         h = F.xxhash64(F.lit(seed), F.lit(epoch), F.col("series_uid"), F.col("z"), i)
@@ -92,17 +95,22 @@ def augment_volumes(slices: DataFrame, plan: DataFrame, mode: str = "gated", see
     coins in mode 'gated' and apply to every series in mode 'always'. Returns
     series_uid, z, height, width, pixels.
     """
+    return augmented_rows(slices, plan, mode, seed, epoch, with_noise).select("series_uid", "z", "height", "width", "pixels")
+
+
+def augmented_rows(slices: DataFrame, plan: DataFrame, mode: str, seed: int, epoch: int | F.Column, with_noise: bool) -> DataFrame:
+    """``augment_volumes`` with all columns of the plan, which may have several epochs for a series."""
     if mode not in ("gated", "always"):
         raise ValueError("mode must be 'gated' or 'always'")
-    s = slices.join(plan, "series_uid", "inner")
-    s = flip_depth(s, when="flip_depth")
+    s = slices.join(volume_depth(slices), "series_uid").join(plan, "series_uid")
+    s = s.withColumn("z", F.when(F.col("flip_depth"), F.col("depth") - 1 - F.col("z")).otherwise(F.col("z")).cast("int")).drop("depth")
     s = flip_width(s, when="flip_width")
     j = jitter(F.col("pixels"), F.col("scale"), F.col("shift"))
     s = s.withColumn("pixels", j if mode == "always" else F.when(F.col("do_scale"), j).otherwise(F.col("pixels")))
     if with_noise:
         n = noise(F.col("pixels"), seed, epoch)
         s = s.withColumn("pixels", n if mode == "always" else F.when(F.col("do_noise"), n).otherwise(F.col("pixels")))
-    return s.select("series_uid", "z", "height", "width", "pixels")
+    return s
 
 
 def attach_labels(slices: DataFrame, usable: DataFrame, label_cols, strict: bool = False) -> DataFrame:

@@ -35,25 +35,33 @@ def sigmoid_probs(scores: DataFrame, long_labels: DataFrame) -> DataFrame:
 SCORE_RANGES = 256
 
 
-def negatives_below(by_score: DataFrame, group_cols: list[str], score: str, ranges: int = SCORE_RANGES) -> DataFrame:
-    """Add ``_nb``: the sum of ``_n`` over the rows of the group with a smaller score (exact).
-
-    ``by_score`` has one row per (group, distinct score). Each group's scores
-    are cut into ``ranges`` parts at approximate quantiles (a partial
-    aggregate); rows are ordered within a part, and a part's offset is the
-    total of the parts below it, a table of at most ``ranges`` rows per group.
+def counts_below(by_score: DataFrame, group_cols: list[str], score: str, counts: dict[str, str],
+                 ranges: int = SCORE_RANGES) -> DataFrame:
+    """For each column in ``counts`` add its sum over the rows of the group with a smaller score (exact).
+
+    ``counts`` maps a column to the name of its running sum. ``by_score`` has one
+    row per (group, distinct score). Each group's scores are cut into ``ranges``
+    parts at approximate quantiles (a partial aggregate); rows are ordered within
+    a part, and a part's offset is the total of the parts below it, a table of at
+    most ``ranges`` rows per group.
     """
     qs = [i / ranges for i in range(1, ranges)]
     bounds = by_score.groupBy(*group_cols).agg(F.percentile_approx(score, qs, 10 * ranges).alias("_bounds"))
     cut = by_score.join(bounds, group_cols).withColumn(
         "_r", F.size(F.filter("_bounds", lambda b: b < F.col(score)))).drop("_bounds").repartition(*group_cols, "_r")
     below = Window.partitionBy(*group_cols, "_r").orderBy(score).rowsBetween(Window.unboundedPreceding, -1)
-    local = cut.withColumn("_lnb", F.coalesce(F.sum("_n").over(below), F.lit(0)))
-    totals = cut.groupBy(*group_cols, "_r").agg(F.sum("_n").alias("_rn"))
     earlier = Window.partitionBy(*group_cols).orderBy("_r").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.withColumn("_off", F.coalesce(F.sum("_rn").over(earlier), F.lit(0))).drop("_rn")
+    local = cut.withColumns({f"_l{c}": F.coalesce(F.sum(c).over(below), F.lit(0)) for c in counts})
+    totals = cut.groupBy(*group_cols, "_r").agg(*[F.sum(c).alias(f"_t{c}") for c in counts])
+    offsets = totals.select(*group_cols, "_r", *[F.coalesce(F.sum(f"_t{c}").over(earlier), F.lit(0)).alias(f"_o{c}") for c in counts])
     return (local.join(offsets, [*group_cols, "_r"])
-            .withColumn("_nb", F.col("_off") + F.col("_lnb")).drop("_r", "_lnb", "_off"))
+            .withColumns({name: F.col(f"_o{c}") + F.col(f"_l{c}") for c, name in counts.items()})
+            .drop("_r", *[f"_{k}{c}" for c in counts for k in "lo"]))
+
+
+def negatives_below(by_score: DataFrame, group_cols: list[str], score: str, ranges: int = SCORE_RANGES) -> DataFrame:
+    """Add ``_nb``: the sum of ``_n`` over the rows of the group with a smaller score."""
+    return counts_below(by_score, group_cols, score, {"_n": "_nb"}, ranges)
 
 
 def score_counts(df: DataFrame, group_cols: list[str], target: str = "target",
@@ -90,6 +98,37 @@ def per_label_auc(df: DataFrame, group_cols: list[str], target: str = "target",
     return auc_from_counts(score_counts(df, group_cols, target, score), group_cols, score)
 
 
+def auc_confidence(df: DataFrame, group_cols: list[str], target: str = "target", score: str = "prob", z: float = 1.96) -> DataFrame:
+    """AUC per group with limits that hold it with 95% confidence, from the spread of the rows' own shares.
+
+    A positive's share is that of the negatives scored below it, a negative's
+    that of the positives above it, ties one half; both average to the AUC, and
+    the variances of both add up to that of the AUC (DeLong). Shares come from
+    counts on either side of each distinct score, so no pairs are made. Returns
+    group_cols, n_pos, n_neg, auc, ci_low, ci_high; NaN where a class has too few
+    rows (one for the AUC, two for the limits).
+    """
+    by_score = counts_below(score_counts(df, group_cols, target, score), group_cols, score, {"_n": "_nb", "_p": "_pb"})
+    below, upto = F.col("_nb") + F.col("_n") / 2, F.col("_pb") + F.col("_p") / 2
+    g = by_score.groupBy(*group_cols).agg(
+        F.sum("_p").alias("n_pos"), F.sum("_n").alias("n_neg"),
+        F.sum(F.col("_p") * below).alias("_v1"), F.sum(F.col("_p") * below * below).alias("_v2"),
+        F.sum(F.col("_n") * upto).alias("_w1"), F.sum(F.col("_n") * upto * upto).alias("_w2"))
+    pos, neg = F.col("n_pos").cast("double"), F.col("n_neg").cast("double")
+
+    def variance(first: str, second: str, n, others):
+        """Of a mean over n rows; their shares are counts among the others."""
+        return F.greatest(F.col(second) / n - F.pow(F.col(first) / n, 2), F.lit(0.0)) / (others * others * (n - 1))
+
+    both, several = (pos > 0) & (neg > 0), (pos > 1) & (neg > 1)
+    auc = F.when(both, F.col("_v1") / (pos * neg)).otherwise(F.lit(NAN))
+    error = F.when(several, F.sqrt(variance("_v1", "_v2", pos, neg) + variance("_w1", "_w2", neg, pos)))
+    return g.select(*group_cols, "n_pos", "n_neg", auc.alias("auc"), error.alias("_e")).select(
+        *group_cols, "n_pos", "n_neg", "auc",
+        F.when(F.col("_e").isNull(), F.lit(NAN)).otherwise(F.greatest(F.col("auc") - z * F.col("_e"), F.lit(0.0))).alias("ci_low"),
+        F.when(F.col("_e").isNull(), F.lit(NAN)).otherwise(F.least(F.col("auc") + z * F.col("_e"), F.lit(1.0))).alias("ci_high"))
+
+
 def macro_auc(per_label: DataFrame, group_cols: list[str]) -> DataFrame:
     """Mean AUC over the labels whose AUC is not NaN; NaN if none. Adds n_labels."""
     a = nan_to_null(F.col("auc"))

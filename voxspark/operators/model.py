@@ -65,6 +65,12 @@ def save_models(spark: SparkSession, models: list[dict], path: str) -> None:
      .write.mode("errorifexists").partitionBy("label").parquet(path))
 
 
+def load_models(spark: SparkSession, path: str) -> list[dict]:
+    """The models that ``save_models`` wrote, ready for ``score_multilabel``."""
+    rows = spark.read.schema("coef array<double>, intercept double, pos_weight double, label string").parquet(path).orderBy("label").collect()
+    return [{**r.asDict(), "fitted": True} for r in rows]
+
+
 def score_multilabel(features: DataFrame, models: list[dict]) -> DataFrame:
     """series_uid, label, logit, prob for every row and fitted label, in one pass."""
     fitted = [m for m in models if m["fitted"]]

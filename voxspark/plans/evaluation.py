@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from voxspark.operators import labels as label_ops
 from voxspark.operators import metrics as ops
 from voxspark.plans.common import label_catalog, long_labels, usable_labels
 from voxspark.plans.labels import POSITIVE_WEIGHTS_SQL
-from voxspark.plans.sql import OOF_PROBS_SQL, auc_sql, is_nan
+from voxspark.plans.sql import OOF_PROBS_SQL, USABLE_LABELS_SQL, auc_sql, is_nan
 from voxspark.session import new_work_dir
 from voxspark.sources.tables import read_table
 
@@ -53,6 +54,13 @@ def weighted_bce(spark: SparkSession, root: str) -> DataFrame:
     return ops.weighted_bce(_probs(spark, root), weights, ["cv_id", "fold"])
 
 
+def auc_confidence(spark: SparkSession, root: str) -> DataFrame:
+    """95% confidence limits of every label's out-of-fold AUC, all folds pooled, per scan type and overall ('__all__')."""
+    kinds = usable_labels(spark, root).select("series_uid", F.explode(F.array_distinct(F.array("modality", F.lit("__all__")))).alias("modality"))
+    probs = _probs(spark, root).where(F.col("target").isin(0, 1) & ~F.isnan("prob"))
+    return ops.auc_confidence(probs.join(kinds, "series_uid"), ["cv_id", "modality", "label"])
+
+
 def approx_auc(spark: SparkSession, root: str) -> DataFrame:
     """AUC per (cv_id, fold, label) from a bounded per-group score summary."""
     return ops.approx_auc(_probs(spark, root), ["cv_id", "fold", "label"])
@@ -114,7 +122,33 @@ where p.logit is not null and not {is_nan('p.logit')}
 group by p.cv_id, p.fold
 """
 
+_SHARES = f"""
+select cv_id, modality, label, target, prob from (
+  select p.*, unnest([u.modality, '__all__']) as modality from ({OOF_PROBS_SQL}) p join ({USABLE_LABELS_SQL}) u using (series_uid)
+) where target in (0, 1) and not isnan(prob)
+"""
+
+# AUC with 95% confidence limits per run, scan type and label, from all pairs of a positive and a negative.
+AUC_CONFIDENCE_SQL = f"""
+with rows as (select row_number() over () as id, * from ({_SHARES})),
+pairs as (
+  select p.cv_id, p.modality, p.label, p.id as pos, n.id as neg,
+    case when p.prob > n.prob then 1.0 when p.prob = n.prob then 0.5 else 0.0 end as won
+  from rows p join rows n using (cv_id, modality, label) where p.target = 1 and n.target = 0),
+v as (select cv_id, modality, label, var_samp(v) / count(*) as e from (
+  select cv_id, modality, label, pos, avg(won) as v from pairs group by all) group by all having count(*) > 1),
+w as (select cv_id, modality, label, var_samp(w) / count(*) as e from (
+  select cv_id, modality, label, neg, avg(won) as w from pairs group by all) group by all having count(*) > 1),
+auc as (select cv_id, modality, label, avg(won) as auc from pairs group by all),
+n as (select cv_id, modality, label, count(*) filter (target = 1) as n_pos, count(*) filter (target = 0) as n_neg from rows group by all)
+select cv_id, modality, label, n_pos, n_neg, coalesce(auc, cast('NaN' as double)) as auc,
+  coalesce(case when v.e is null or w.e is null then null else greatest(auc - 1.96 * sqrt(v.e + w.e), 0) end, cast('NaN' as double)) as ci_low,
+  coalesce(case when v.e is null or w.e is null then null else least(auc + 1.96 * sqrt(v.e + w.e), 1) end, cast('NaN' as double)) as ci_high
+from n left join auc using (cv_id, modality, label) left join v using (cv_id, modality, label) left join w using (cv_id, modality, label)
+"""
+
 SQL = {
+    "auc_confidence": AUC_CONFIDENCE_SQL,
     "sigmoid_probs": OOF_PROBS_SQL,
     "per_label_auc": PER_LABEL_AUC_SQL,
     "macro_auc": MACRO_AUC_SQL,

@@ -10,10 +10,11 @@ from voxspark.functions import pixels as px
 from voxspark.operators import frames as ops
 from voxspark.operators import resample as rs
 from voxspark.operators.cache_state import NO_FILES_PREFIX
+from voxspark.operators.intensity import hounsfield_stats
 from voxspark.plans.common import usable_labels
 from voxspark.plans.sql import USABLE_LABELS_SQL
 from voxspark.session import work_root
-from voxspark.sources.tables import read_table
+from voxspark.sources.tables import read_distinct, read_table
 
 TARGET_SPACING = 1.0
 FINAL_SIZE = rs.FINAL_SIZE
@@ -24,6 +25,11 @@ def _frames(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "ct_frames")
 
 
+def _distinct_frames(spark: SparkSession, root: str) -> DataFrame:
+    """The frame table with every frame once; no pixels are shuffled for it."""
+    return read_distinct(spark, root, "ct_frames", ("path", "frame_no"))
+
+
 def _pixel_frames(spark: SparkSession, root: str) -> DataFrame:
     """The frame table for jobs that work on pixels, spread over all cores if its scan is small."""
     return rs.spread_small_scan(_frames(spark, root))
@@ -50,13 +56,13 @@ def resolve_spacing(spark: SparkSession, root: str) -> DataFrame:
 
 def invert_monochrome1(spark: SparkSession, root: str) -> DataFrame:
     """MONOCHROME1 frames inverted so that bright means dense."""
-    f = _frames(spark, root).dropDuplicates(["path", "frame_no"])
+    f = _distinct_frames(spark, root)
     return f.select("series_uid", "path", "frame_no", px.inverted(F.col("pixels"), F.col("photometric")).alias("pixels"))
 
 
 def hounsfield_units(spark: SparkSession, root: str) -> DataFrame:
     """Frames in Hounsfield units after inversion."""
-    f = _frames(spark, root).dropDuplicates(["path", "frame_no"])
+    f = _distinct_frames(spark, root)
     inv = px.inverted(F.col("pixels"), F.col("photometric"))
     return f.select("series_uid", "path", "frame_no",
                     px.hounsfield(inv, F.col("rescale_slope"), F.col("rescale_intercept")).alias("pixels"))
@@ -64,7 +70,7 @@ def hounsfield_units(spark: SparkSession, root: str) -> DataFrame:
 
 def window_scale(spark: SparkSession, root: str) -> DataFrame:
     """Frames clipped to the (-100, 700) window and scaled to 0..1."""
-    return rs.intensity_frames(_frames(spark, root), *HU_WINDOW)
+    return rs.windowed_pixels(_distinct_frames(spark, root), *HU_WINDOW)
 
 
 def resample_plan(spark: SparkSession, root: str) -> DataFrame:
@@ -80,11 +86,11 @@ def _plan(spark: SparkSession, root: str) -> DataFrame:
 
 def resample_plane(spark: SparkSession, root: str) -> DataFrame:
     """Windowed frames resampled in-plane to the planned height and width."""
-    return rs.resample_plane(_frames(spark, root), TARGET_SPACING, HU_WINDOW, _plan(spark, root))
+    return rs.resample_plane(_distinct_frames(spark, root), TARGET_SPACING, HU_WINDOW, _plan(spark, root), repeats=False)
 
 
 def _depth_resampled(spark: SparkSession, root: str, plan: DataFrame) -> DataFrame:
-    plane = rs.resample_plane(_frames(spark, root), TARGET_SPACING, HU_WINDOW, plan)
+    plane = rs.resample_plane(_distinct_frames(spark, root), TARGET_SPACING, HU_WINDOW, plan, repeats=False)
     return rs.resample_depth(plane, plan)
 
 
@@ -112,6 +118,38 @@ def preprocess_failures(spark: SparkSession, root: str) -> DataFrame:
     return failures
 
 
+LOSS_COLUMNS = ("modality string, n_series bigint, n_failed bigint, below double, above double, p01 double, p99 double, "
+                "cut double, padded double")
+
+
+def preprocess_loss(spark: SparkSession, root: str, final=FINAL_SIZE, window=HU_WINDOW) -> DataFrame:
+    """Per scan type: what the intensity window clips and the centre crop cuts away, to choose both settings.
+
+    A series' scan type is the modality of its first frame, CT if that has none. below, above: shares of
+    voxels outside the window; p01, p99: exact percentiles; cut: share of the resampled voxels outside the crop;
+    padded: share of the final volumes that no voxel fills. Null where a scan type has no series that can be built.
+    """
+    headers = _headers(spark, root)
+    first = F.min_by(F.struct("modality"), F.struct(ops.sort_key(), F.col("path"), F.col("frame_no")))
+    kinds = headers.groupBy("series_uid").agg(F.coalesce(first["modality"], F.lit("CT")).alias("kind"))
+    work_root(spark)
+    plan = ops.series_plan(headers, TARGET_SPACING, final).join(kinds, "series_uid").checkpoint()
+    built = F.col("error").isNull()
+    size = lambda axes: F.when(built, F.lit(1.0) * F.col(axes[0]) * F.col(axes[1]) * F.col(axes[2]))
+    kept = F.sum(size(("keep_depth", "keep_height", "keep_width")))
+    sizes = plan.groupBy("kind").agg(
+        F.count_if(built).alias("n"), F.count_if(~built).alias("failed"),
+        (1 - kept / F.sum(size(("out_depth", "out_height", "out_width")))).alias("cut"),
+        (1 - kept / F.when(F.count_if(built) > 0, F.count_if(built) * F.lit(float(final[0] * final[1] * final[2])))).alias("padded"))
+    kinds = plan.where(built).select("series_uid", "kind")
+    few = kinds.count() <= rs.BROADCAST_SERIES
+    frames = rs.spread_small_scan(_distinct_frames(spark, root)).join(F.broadcast(kinds) if few else kinds, "series_uid")
+    stats = hounsfield_stats(frames, F.col("kind"), *window, {"p01": 0.01, "p99": 0.99})
+    rows = [(r["kind"], r["n"], r["failed"], *[stats.get(r["kind"], {}).get(k) for k in ("below", "above", "p01", "p99")], r["cut"], r["padded"])
+            for r in sizes.collect()]
+    return spark.createDataFrame(rows, LOSS_COLUMNS)
+
+
 def metadata_rows(plan: DataFrame, usable: DataFrame, final=FINAL_SIZE) -> DataFrame:
     """Metadata row of every series whose plan has no error, with its primary label (left join)."""
     ok = plan.filter(F.col("error").isNull())

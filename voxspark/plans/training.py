@@ -28,18 +28,17 @@ GRID = 2
 MAX_SERIES = 3000
 
 
-def training_rows(spark: SparkSession, root: str) -> DataFrame:
-    """Usable, selected labels of cached series joined with their volume features.
+def training_rows(spark: SparkSession, root: str, max_series: int | None = None) -> DataFrame:
+    """Usable labels of cached series, at most ``max_series`` if given, joined with their volume features.
 
     Raises ValueError when no labelled series has a cached volume.
     """
-    usable = usable_labels(spark, root)
-    selected = select_series(usable, MAX_SERIES, "stratified", SEED)
+    selected = select_series(usable_labels(spark, root), max_series, "stratified", SEED)
     slices = read_table(spark, root, "cache_slices")
     kept, _ = filter_to_cached_rows(selected, slices)
     if kept.limit(1).count() == 0:
         raise ValueError("No cached series found for the selected labels")
-    feats = volume_features(slices, GRID)
+    feats = volume_features(slices.join(kept.select("series_uid"), "series_uid", "left_semi"), GRID)
     return kept.join(feats, "series_uid")
 
 
@@ -52,9 +51,9 @@ def _scored(features: DataFrame, models: list[dict], catalog) -> DataFrame:
     return ml.score_multilabel(features, models).join(long, ["series_uid", "label"])
 
 
-def fit_split(spark: SparkSession, root: str, model_dir: str | None = None):
+def fit_split(spark: SparkSession, root: str, model_dir: str | None = None, max_series: int | None = None):
     """(split rows, models, training rows, validation rows) of the 15% stratified split."""
-    rows = training_rows(spark, root)
+    rows = training_rows(spark, root, max_series)
     # Cut the lineage once, so the feature pass over every cached slice is not
     # repeated for fitting, weighting and scoring.
     work_root(spark)
@@ -93,7 +92,7 @@ def train_single_split(spark: SparkSession, root: str, out_dir: str | None = Non
     per iteration, validation predictions and the split report.
     """
     out_dir = out_dir or new_work_dir(spark, "single-split")
-    split, models, _, valid, catalog = fit_split(spark, root)
+    split, models, _, valid, catalog = fit_split(spark, root, max_series=MAX_SERIES)
     scored = _scored(valid, models, catalog)
     scored.write.mode("errorifexists").parquet(f"{out_dir}/valid_predictions")
     _history_rows(spark, models, 0).write.mode("errorifexists").parquet(f"{out_dir}/history")
@@ -130,24 +129,30 @@ def write_oof_wide(spark: SparkSession, root: str, out_dir: str | None = None) -
     return spark.read.parquet(out_dir)
 
 
+def fit_folds(folds: DataFrame, k: int, labels: list[str]) -> dict[tuple, dict]:
+    """Models by (fold, label), each fitted on the rows of all other folds, all of them together.
+
+    Every row is repeated (a narrow explode) for the k - 1 folds whose training
+    part it belongs to; each fold's positive weights come from its own training rows.
+    """
+    others = F.filter(F.array(*[F.lit(i) for i in range(k)]), lambda f: f != F.col("fold"))
+    train = folds.select(F.explode(others).alias("model_fold"), "features", *labels)
+    return fit_logistic(folds.sparkSession, ml.long_training_rows(train, labels, keep=("model_fold",)), ["model_fold", "label"])
+
+
 def cross_validate_kfold(spark: SparkSession, root: str, k: int = N_FOLDS, out_dir: str | None = None) -> DataFrame:
     """Whole k-fold run; returns the fold summary (fold '0'..'k-1' and 'overall_oof', best_auc).
 
     Writes out-of-fold predictions (wide), the summary and per-fold fit history.
-    Every row is repeated (a narrow explode) for the k - 1 folds whose training
-    part it belongs to, and all fold x label models are fitted together; each
-    fold's positive weights come from its own training rows.
     """
     out_dir = out_dir or new_work_dir(spark, "kfold")
-    rows = training_rows(spark, root)
+    rows = training_rows(spark, root, MAX_SERIES)
     folds = stratified_kfold(rows, k, SEED)
     folds.write.mode("errorifexists").parquet(f"{out_dir}/folds")
     folds = spark.read.parquet(f"{out_dir}/folds")
     catalog = label_catalog(spark, root)
     labels = list(LABEL_COLUMNS)
-    others = F.filter(F.array(*[F.lit(i) for i in range(k)]), lambda f: f != F.col("fold"))
-    train = folds.select(F.explode(others).alias("model_fold"), "features", *labels)
-    fits = fit_logistic(spark, ml.long_training_rows(train, labels, keep=("model_fold",)), ["model_fold", "label"])
+    fits = fit_folds(folds, k, labels)
     oof, history = None, []
     for i in range(k):
         models = [{"label": c, **fits[(i, c)]} for c in labels if (i, c) in fits]

@@ -67,6 +67,23 @@ class HadoopFS:
             return []
         return [s.getPath().getName() for s in self._fs.listStatus(self._p(path))]
 
+    def list_files(self, path: str) -> list[str]:
+        """All files at or below a path whose names don't begin with ``_`` or ``.``, in order."""
+        found, files = [], self._fs.listFiles(self._p(path), True)
+        while files.hasNext():
+            file = files.next().getPath()
+            if file.getName()[0] not in "_.":
+                found.append(str(file.toString()))
+        return sorted(found)
+
+    def first_line(self, path: str) -> str:
+        stream = self._fs.open(self._p(path))
+        try:
+            reader = self._jvm.java.io.BufferedReader(self._jvm.java.io.InputStreamReader(stream, "UTF-8"))
+            return reader.readLine() or ""
+        finally:
+            stream.close()
+
     def write_text(self, path: str, text: str) -> None:
         out = self._fs.create(self._p(path), False)
         try:

@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from voxspark.catalog import LABEL_COLUMNS, MISSING_TOKENS
-from voxspark.session import HadoopFS
+from voxspark.catalog import LABEL_COLUMNS
+from voxspark.session import HadoopFS, work_root
 
 _D = T.DoubleType()
 _I = T.IntegerType()
@@ -124,31 +124,23 @@ def read_or_empty(spark: SparkSession, path: str, schema: T.StructType, fmt: str
     return reader.options(**options).format(fmt).load(path)
 
 
-def read_labels_csv(spark: SparkSession, path: str, id_col: str = "series_uid") -> DataFrame:
-    """Scan a label CSV with a header into the series_labels schema.
+REPEATS_BROADCAST = 2_000_000
 
-    Columns not in the schema are ignored, missing ones are null. Empty cells,
-    ``NaN`` and the other missing-value tokens become null in the id column;
-    label cells that do not parse as numbers become null.
+
+def read_distinct(spark: SparkSession, root: str, name: str, keys: tuple[str, ...]) -> DataFrame:
+    """Read a table without its repeats: of rows that agree in ``keys`` only the first one is left.
+
+    Rows are told apart by the place they are stored at, so only keys and places
+    are shuffled, never wide columns. The places of repeats are sent to every task up to a
+    counted number; beyond it the join shuffles.
     """
-    raw = spark.read.option("header", True).option("mode", "PERMISSIVE").csv(path)
-    present = set(raw.columns)
-    cols = []
-    for field in SERIES_LABELS.fields:
-        name = field.name
-        src = id_col if name == "series_uid" else name
-        if src not in present:
-            cols.append(F.lit(None).cast(field.dataType).alias(name))
-            continue
-        c = F.col(f"`{src}`")
-        if name == "series_uid":
-            cols.append(F.when(F.trim(c).isin(*MISSING_TOKENS), None).otherwise(c).alias(name))
-        elif isinstance(field.dataType, T.DoubleType):
-            cols.append(F.when(c.isin(*MISSING_TOKENS), None).otherwise(c).try_cast("double").alias(name))
-        elif isinstance(field.dataType, T.IntegerType):
-            cols.append(c.try_cast("double").try_cast("int").alias(name))
-        elif isinstance(field.dataType, T.TimestampType):
-            cols.append(c.try_cast("timestamp").alias(name))
-        else:
-            cols.append(c.alias(name))
-    return raw.select(*cols)
+    place = [F.xxhash64("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_row")]
+    rows = read_table(spark, root, name)
+    places = rows.select(*keys, F.struct(*place).alias("_place"))
+    known = [F.coalesce(F.col(k).cast("string"), F.lit("")) for k in keys] + [F.isnull(k) for k in keys]
+    groups = places.withColumn("_key", F.struct(*known))
+    first = groups.groupBy("_key").agg(F.min("_place").alias("_first"), F.count(F.lit(1)).alias("_n")).where("_n > 1")
+    work_root(spark)
+    repeats = groups.join(first, "_key").where(F.col("_place") != F.col("_first")).select("_place._file", "_place._row").checkpoint()
+    few = repeats.count() <= REPEATS_BROADCAST
+    return rows.select("*", *place).join(F.broadcast(repeats) if few else repeats, ["_file", "_row"], "left_anti").drop("_file", "_row")
