@@ -21,6 +21,7 @@ SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 OTHER_SPACES = re.compile(rb"\xc2[\x85\xa0]|\xe1\x9a\x80|\xe2\x80[\x80-\x8a\xa8\xa9\xaf]|\xe2\x81\x9f|\xe3\x80\x80")
 """White space outside ASCII: texts that have any are encoded whole, as are those with added tokens."""
 CACHED = 400_000
+_SHARED: dict[int, WordEncoder] = {}
 
 
 class WordEncoder:
@@ -32,6 +33,15 @@ class WordEncoder:
         self._added = [token.encode() for token in added]
         self._clear()
 
+    @classmethod
+    def shared(cls, ranks: bytes, added: dict[str, int]) -> WordEncoder:
+        """The process's own encoder for this vocabulary, so that tasks that follow each other hold one cache."""
+        key = hash((ranks, *sorted(added.items())))
+        if key not in _SHARED:
+            _SHARED.clear()
+            _SHARED[key] = cls(ranks, added)
+        return _SHARED[key]
+
     def _clear(self) -> None:
         self._rows: dict[int, int] = {}
         self._ids, self._used = np.zeros(1 << 20, np.uint32), 0
