@@ -169,3 +169,18 @@ def test_web_archives(spark, tmp_path):
     got = {r.page_id: r for r in web_archives.read_packages(packages, folder).collect()}
     assert {i: r.refers_to for i, r in got.items()} == {1: None, 2: None, 3: 1, 4: None, 5: 2}
     assert got[4].payload == ("é" * 9000).encode() and got[3].payload_bytes == 4 and got[3].payload_digest == got[1].payload_digest
+
+
+def test_quality_without_ratings(spark, docs, empty):
+    none = spark.createDataFrame([], "doc_id long, grade int")
+    other = spark.createDataFrame([(77, 1)], "doc_id long, grade int")
+    for table, rated in ((docs, none), (docs, other), (empty, other)):
+        model = quality.fit_quality(table, rated)
+        assert quality.select_good(table, model).count() == table.count() == quality.rate(table, model).where("kept").count()
+
+
+def test_short_benchmark_texts_are_found_word_for_word(spark):
+    rows = [(1, " ".join(prose(1, 30) + ["red", "Blue", "green"] + prose(2, 30)), "s"), (2, " ".join(prose(3, 40) + ["red", "new", "blue", "green"]), "s")]
+    items = spark.createDataFrame([(1, "red blue green"), (2, " ".join(prose(2, 20)))], "item_id long, text string")
+    got = contamination.leaks(spark.createDataFrame(rows, DOCS), items)
+    assert {(r.doc_id, r.item_id) for r in got.collect()} == {(1, 1), (1, 2)}

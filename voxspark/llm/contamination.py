@@ -25,7 +25,7 @@ SAME, ALIKE = 0.75, 0.6
 PART = 64
 """Words of a row at most: twice a passage, so that a copied passage comes near the row it is from."""
 RUN = 8
-"""Words of the run that gives a verbatim copy away; shorter benchmark texts are left out."""
+"""Words of the run that gives a verbatim copy away, at most."""
 ROW_BLOCK = 512
 """Rows that are searched for at once; more of them take more passes over the documents."""
 
@@ -106,11 +106,12 @@ def _search(items: list[tuple[int, np.ndarray, np.ndarray]], known, weights, res
     parts_of = [_parts(words) for _, words, _ in items]
     targets = np.array([vector(part) for parts in parts_of for part in parts], np.float32).T
     owner = np.repeat(np.arange(len(items)), [len(parts) for parts in parts_of])
-    runs: dict[int, list[int]] = {}
+    runs: dict[int, dict[int, list[int]]] = {}
     for k, (_, words, _) in enumerate(items):
-        rarest = int(np.convolve(weights[np.searchsorted(known, words)], np.ones(RUN), "valid").argmax())
-        runs.setdefault(int(shingle_hashes(words[rarest:rarest + RUN], RUN)[0]), []).append(k)
-    run_keys = np.array(sorted(runs), np.uint64)
+        size = min(RUN, len(words))
+        rarest = int(np.convolve(weights[np.searchsorted(known, words)], np.ones(size), "valid").argmax())
+        runs.setdefault(size, {}).setdefault(int(shingle_hashes(words[rarest:rarest + size], size)[0]), []).append(k)
+    run_keys = {size: np.array(sorted(keys), np.uint64) for size, keys in runs.items()}
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -126,9 +127,12 @@ def _search(items: list[tuple[int, np.ndarray, np.ndarray]], known, weights, res
                 pair = lambda x: x + np.append(x[1:], np.zeros_like(x[:1]), axis=0)
                 norm, hits = np.sqrt(pair(norm)), np.sqrt(pair(hits))
                 maybe = hits >= NEAR * norm  # a cosine can't be above this share
-                own_runs = shingle_hashes(words, RUN)
-                copied = np.flatnonzero(run_keys[np.minimum(np.searchsorted(run_keys, own_runs), len(run_keys) - 1)] == own_runs)
-                maybe[copied // STEP] = True
+                copied = []
+                for n, keys in run_keys.items():
+                    own_runs = shingle_hashes(words, n)
+                    same_run = np.flatnonzero(keys[np.minimum(np.searchsorted(keys, own_runs), len(keys) - 1)] == own_runs)
+                    copied += [(at, k) for at in same_run.tolist() for k in runs[n][int(own_runs[at])]]
+                maybe[[at // STEP for at, _ in copied]] = True
                 maybe = np.flatnonzero(maybe)
                 if not len(maybe):
                     continue
@@ -140,13 +144,16 @@ def _search(items: list[tuple[int, np.ndarray, np.ndarray]], known, weights, res
                     latent[c] = weights[here] @ basis[here]
                 cosines = (latent[maybe] + latent[maybe + 1]) @ targets / norm[maybe, None]
                 near = {(at, owner[row]) for at, row in zip(*np.nonzero(cosines >= NEAR))}
-                near |= {(np.searchsorted(maybe, at // STEP), k) for at in copied for k in runs[int(own_runs[at])]}
+                exact = {(int(np.searchsorted(maybe, at // STEP)), k) for at, k in copied}
+                near |= exact
                 best: dict[int, tuple] = {}
                 for at, k in near:
                     item, answer = items[k][1:]
                     start = max(0, int(maybe[at]) * STEP - len(item))
                     text = words[start:int(maybe[at]) * STEP + 2 * STEP + len(item)]
                     share = common_words(item, text) / len(item)
+                    if len(item) < RUN and (at, k) not in exact:
+                        continue
                     if share >= same or share >= alike and len(answer) and answer.tobytes() in text.tobytes():
                         best[k] = max(best.get(k, (0, -1)), (share, float(cosines[at, owner == k].max())))
                 found += [(doc, items[k][0], cosine, share) for k, (share, cosine) in best.items()]
@@ -160,8 +167,8 @@ def leaks(docs: DataFrame, benchmark: DataFrame, same: float = SAME, alike: floa
     """Pairs of a document and a benchmark text that it holds: doc_id, item_id, cosine, common.
 
     benchmark has item_id, text and maybe answer; without that column the last five words are the answer.
-    Benchmark texts of fewer than eight words, null or empty ones are left out, as they say nothing about a
-    leak. Rows without doc_id are searched too. Benchmarks are taken in blocks of about ROW_BLOCK rows.
+    Benchmark texts of fewer than eight words are only found word for word; null and empty ones are left
+    out. Rows without doc_id are searched too. Benchmarks are taken in blocks of about ROW_BLOCK rows.
     """
     spark = docs.sparkSession
     answer = F.col("answer") if "answer" in benchmark.columns else F.lit("")
@@ -187,7 +194,7 @@ def leaks(docs: DataFrame, benchmark: DataFrame, same: float = SAME, alike: floa
     found, block, size = None, [], 0
     for row in asked.toLocalIterator():
         text, answer = _words(pa.array([row["text"], row["answer"]], pa.string()))
-        if len(text) < RUN:
+        if not len(text):
             continue
         block.append((row["item_id"], text, answer if len(answer) else text[-5:]))
         size += len(_parts(text))

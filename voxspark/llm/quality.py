@@ -34,9 +34,9 @@ def fit_quality(docs: DataFrame, rated: DataFrame, labelled: int = LABELLED) ->
             yield pa.record_batch([batch.column(0), batch.column(1), found], ["doc_id", "grade", "features"])
 
     def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = pa.Table.from_batches(batches)
-        if known.num_rows:
-            known = known.sort_by("doc_id").combine_chunks()
+        known = list(batches)
+        if sum(b.num_rows for b in known):
+            known = pa.Table.from_batches(known).sort_by("doc_id").combine_chunks()
             rows = known["features"].combine_chunks()
             ends, values = rows.offsets.to_numpy(), rows.values.to_numpy()
             weights, cuts = ordinal.fit([values[a:b] for a, b in zip(ends[:-1], ends[1:])], known["grade"].to_numpy(), TOP + 1)
