@@ -25,7 +25,7 @@ LONGEST, LEAST, TOP = 5, 100, 2000
 ENDS = np.isin(np.arange(256), [*b".,;:!?", *range(0x0A, 0x0E)])
 """Bytes that end a piece of text."""
 BETWEEN = ENDS | np.isin(np.arange(256), [0x20, 0x09])
-BLOCK = 8 << 20
+BLOCK = 2 << 20
 SPREAD = 256
 """Parts of a language's phrases that are ranked on their own first."""
 
