@@ -2,8 +2,8 @@
 
 Every word starts one window, made of the word and lead columns with the words after it in its piece of text.
 Only these longest windows are counted; a rollup over the lead columns then adds them up to the counts of all
-shorter phrases. A window is padded where a phrase can't go on: at the end of a piece, and behind a word or pair
-of words that is rarer than any candidate. This loses nothing, since a phrase is never more frequent than its parts.
+shorter phrases. A window is padded where a phrase can't go on: at the end of a piece, and where one, two or three
+words are rarer than any candidate. This loses nothing, since a phrase is never more frequent than its parts.
 """
 
 from __future__ import annotations
@@ -78,22 +78,34 @@ def _pairs(code: np.ndarray) -> np.ndarray:
     return mix(code * np.uint64(3) + np.append(code[1:], np.uint64(0)))
 
 
-def _pair_slots(common):
+def _triples(words: Words, common: np.ndarray, paired: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Words that make a common pair with the next one, those that begin two such pairs, and the hash of their three words."""
+    pairs = _pairs(words.code)
+    two = _linked(words, common) & inside(paired, pairs)
+    return two, two & np.append(two[1:], False), mix(pairs * np.uint64(5) + np.append(words.code[2:], np.zeros(min(2, len(pairs)), np.uint64)))
+
+
+def _gram_slots(common, paired=None):
+    """Slots of pairs of common words or, with the common pairs given, of three words in two of these."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for words in _words(batches):
-            at, n = np.unique(slots(_pairs(words.code)[_linked(words, common.value)]), return_counts=True)
+            used, grams = ((_linked(words, common.value), _pairs(words.code)) if paired is None
+                           else _triples(words, common.value, paired.value)[1:])
+            at, n = np.unique(slots(grams[used]), return_counts=True)
             yield pa.record_batch([pa.array(at), pa.array(n)], ["slot", "n"])
     return run
 
 
-def _windows(common, paired, longest: int):
+def _windows(common, paired, tripled, longest: int):
     """The longest windows of common words with their number in a block; "" pads."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for words in _words(batches):
-            open_ = _linked(words, common.value) & inside(paired.value, _pairs(words.code))
+            two, three, grams = _triples(words, common.value, paired.value)
+            three &= inside(tripled.value, grams)
             code, size = words.code.copy(), inside(common.value, words.code).astype(np.int64)
             for k in range(1, longest):
-                goes_on = np.flatnonzero(np.append(open_[k - 1:], np.zeros(k - 1, bool)) & (size == k))
+                known, ahead = (two, 0) if k == 1 else (three, k - 2)
+                goes_on = np.flatnonzero(np.append(known[ahead:], np.zeros(min(ahead, len(known)), bool)) & (size == k))
                 size[goes_on] += 1
                 code[goes_on] = mix(code[goes_on] * np.uint64(3) + words.code[goes_on + k])
             used = np.flatnonzero(size)
@@ -114,12 +126,13 @@ def phrase_counts(texts: DataFrame, longest: int = LONGEST, least: int = LEAST)
     single = texts.mapInArrow(_single, "lang string, word string, code long, n long").groupBy("lang", "word", "code").agg(F.sum("n").alias("n"))
     single = cut(single.where((F.col("n") >= least) | F.col("word").isNull()))
     common = slot_set(single.where("word is not null").select(slot(F.col("code")).alias("slot")))
-    pairs = texts.mapInArrow(_pair_slots(common), "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n"))
-    paired = slot_set(pairs.where(F.col("n") >= least))
+    often = lambda grams: slot_set(texts.mapInArrow(grams, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n")).where(F.col("n") >= least))
+    paired = often(_gram_slots(common))
+    tripled = often(_gram_slots(common, paired))
     free_disk(texts.sparkSession)
 
     lead = _lead(longest)
-    windows = (texts.mapInArrow(_windows(common, paired, longest), "lang string, " + ", ".join(f"{w} string" for w in lead) + ", n long")
+    windows = (texts.mapInArrow(_windows(common, paired, tripled, longest), "lang string, " + ", ".join(f"{w} string" for w in lead) + ", n long")
                .groupBy("lang", *lead).agg(F.sum("n").alias("n")))
     level = F.lit(longest + 1) - F.bit_count(F.grouping_id())
     counts = windows.rollup("lang", *lead).agg(F.sum("n").alias("f"), level.alias("depth")).where(F.col("f") >= least)
