@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from voxspark.llm.components import components
 from voxspark.llm.frames import cut, free_disk, only, table
-from voxspark.llm.words import mix, shingle_sets
+from voxspark.llm.words import mix, shingle_sets, small_batches
 
 SALT = np.uint64(0x5851F42D4C957F2D)
 SHINGLE, SHARE = 5, 75
@@ -69,10 +69,10 @@ def _repeated(size: int):
     """Shingles that several documents of a batch have, with their number."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keys, counts = np.unique(np.concatenate([*shingle_sets(batch.column(0), size), np.zeros(0, np.uint64)]),
-                                     return_counts=True)
-            many = counts > 1
-            yield pa.record_batch([pa.array(keys[many].view(np.int64)), pa.array(counts[many])], ["key", "n"])
+            shingles = np.concatenate([*shingle_sets(batch.column(0), size), np.zeros(0, np.uint64)])
+            shingles.sort()
+            keys, more = np.unique(shingles[1:][shingles[1:] == shingles[:-1]], return_counts=True)
+            yield pa.record_batch([pa.array(keys.view(np.int64)), pa.array(more + 1)], ["key", "n"])
     return run
 
 
@@ -96,7 +96,7 @@ def _entries(size: int, share: int, frequent):
     """Index entries of each document: key, doc_id, n, most (largest partner), weight."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, order = frequent.value
-        for batch in batches:
+        for batch in small_batches(batches):
             keys, docs, sizes, most, weights = [], [], [], [], []
             for doc, shingles in zip(batch.column(0).to_pylist(), shingle_sets(batch.column(1), size)):
                 n = len(shingles)

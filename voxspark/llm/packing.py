@@ -9,7 +9,6 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -17,6 +16,7 @@ from pyspark.sql.window import Window
 from voxspark.llm.bins import evolve
 from voxspark.llm.frames import BROADCAST_ROWS, cut, table
 from voxspark.llm.tokens import WordEncoder
+from voxspark.llm.words import small_batches
 from voxspark.session import new_work_dir
 
 END_ID = 2
@@ -24,19 +24,6 @@ SHARD = 32_768
 """Pieces that are packed together; a task holds their lengths only."""
 ISLANDS, ROUNDS, GENERATIONS = 2, 2, 6
 PIECES = "doc_id long, piece int, start long, length long, ids array<int>"
-BATCH_BYTES = 2 << 20
-"""Text whose ids are handed on together; a longer text makes a batch of its own."""
-
-
-def _small(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Batches (doc_id, text) cut to about BATCH_BYTES of text."""
-    for batch in batches:
-        ends = np.cumsum(pc.fill_null(pc.binary_length(batch.column(1)), 0).to_numpy(zero_copy_only=False).astype(np.int64))
-        cuts = np.flatnonzero(np.diff(ends // BATCH_BYTES, prepend=0)).tolist()
-        for a, b in zip([0, *cuts], [*cuts, batch.num_rows]):
-            if b > a:
-                yield batch.slice(a, b - a)
-        pa.default_memory_pool().release_unused()
 
 
 def token_pieces(docs: DataFrame, vocabulary: str, capacity: int = 1024, end_id: int = END_ID) -> DataFrame:
@@ -55,7 +42,7 @@ def token_pieces(docs: DataFrame, vocabulary: str, capacity: int = 1024, end_id:
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = WordEncoder.shared(*known.value)
-        for batch in _small(batches):
+        for batch in small_batches(batches):
             found, all_ids = [], []
             for doc, ids in zip(batch.column(0).to_pylist(), encoder.encode(batch.column(1))):
                 all_ids += [ids, [end_id]]

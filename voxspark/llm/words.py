@@ -11,6 +11,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 BLOCK_BYTES = 1 << 20
 """Text handled at once; a longer text makes a block of its own."""
@@ -111,3 +112,18 @@ def shingle_sets(texts: pa.Array, size: int) -> Iterator[np.ndarray]:
                 yield found[np.append(True, found[1:] != found[:-1])]
             else:
                 yield shingle_hashes(words[a:b], b - a) ^ np.uint64(b - a) if b > a else words[:0]
+
+
+BATCH_BYTES = 2 << 20
+"""Text whose results are held together; a longer text makes a batch of its own."""
+
+
+def small_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Batches with the text as second column, cut to about BATCH_BYTES of it."""
+    for batch in batches:
+        ends = np.cumsum(pc.fill_null(pc.binary_length(batch.column(1)), 0).to_numpy(zero_copy_only=False).astype(np.int64))
+        cuts = np.flatnonzero(np.diff(ends // BATCH_BYTES, prepend=0)).tolist()
+        for a, b in zip([0, *cuts], [*cuts, batch.num_rows]):
+            if b > a:
+                yield batch.slice(a, b - a)
+        pa.default_memory_pool().release_unused()
