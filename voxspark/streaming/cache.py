@@ -1,12 +1,10 @@
 """The cache build as a stream over arriving frame files.
 
-Each micro-batch stages its frame rows (a folder per batch id, rewritten on
-replay), then rebuilds every usable series that received frames in it from all
-of its staged frames, and commits metadata and failures. A series whose frames
-arrive over several batches is rebuilt each time, so after the last batch it
-has been judged on all of its frames; a rebuild that fails restores the row the
-series had before the stream. A batch id already committed is skipped, so a
-restart from the checkpoint processes nothing twice.
+While files arrive, each micro-batch only notes which series has frames in which
+file; no pixels are read or copied. Once the stream has consumed what is there,
+the build runs over the noted files: every series is judged on all of its frames
+and built once, however many files and batches they came in. The build commits
+metadata and failures batch by batch, so a restart goes on after the last commit.
 """
 
 from __future__ import annotations
@@ -14,49 +12,53 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from voxspark.operators import cache_state as cs
-from voxspark.operators.labels import clean_labels
-from voxspark.plans.cache_build import BuildParams, process_batch
+from voxspark.operators.resample import spread_small_scan
+from voxspark.plans.cache_build import BuildParams, counts_of, run_build
+from voxspark.session import HadoopFS
 from voxspark.sources.cache_store import CacheStore
-from voxspark.session import work_root
 from voxspark.sources.tables import CT_FRAMES
 
 
+def note_arrivals(spark: SparkSession, frames_source: str, work_dir: str, files_per_batch: int = 1,
+                  file_glob: str = "*.parquet") -> DataFrame:
+    """Consume the frame files available now; returns every (series_uid, file, batch_id) noted so far.
+
+    A replayed batch writes its folder again, so nothing is noted twice.
+    """
+    arrivals = f"{work_dir}/arrivals"
+
+    def note(batch: DataFrame, batch_id: int) -> None:
+        batch.distinct().write.mode("overwrite").parquet(f"{arrivals}/batch_id={batch_id}")
+
+    stream = (spark.readStream.schema(CT_FRAMES).option("maxFilesPerTrigger", files_per_batch)
+              .option("pathGlobFilter", file_glob).parquet(frames_source)
+              .select("series_uid", F.col("_metadata.file_path").alias("file")))
+    (stream.writeStream.foreachBatch(note).option("checkpointLocation", f"{work_dir}/checkpoint")
+     .trigger(availableNow=True).start().awaitTermination())
+    schema = "series_uid string, file string, batch_id long"
+    if not HadoopFS(spark, arrivals).exists(arrivals):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(arrivals)
+
+
 def cache_build_stream(spark: SparkSession, frames_source: str, labels_raw: DataFrame, store: CacheStore,
                        work_dir: str, params: BuildParams = BuildParams(max_series=None),
                        files_per_batch: int = 1, file_glob: str = "*.parquet") -> dict:
-    """Consume every frame file under ``frames_source`` (available now) into ``store``."""
-    # Tables of one row per series that every micro-batch reads are cut from
-    # their lineage once, so no batch rescans the labels or all stored slice ids.
-    work_root(spark)
-    usable = clean_labels(labels_raw).checkpoint()
-    seed_meta = store.meta()
-    seed_complete = cs.series_ids(store.slices()).join(
-        cs.series_ids(seed_meta), "series_uid", "left_semi").checkpoint()
-    staging = f"{work_dir}/staging"
-    report = {"selected": usable.count(), "succeeded": 0, "failed": 0}
-    columns = [f.name for f in CT_FRAMES.fields]
-
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        state = store.current() or {}
-        tag = f"{work_dir}#{batch_id}"  # other builds and streams of the store number their batches alike
-        if tag in (state.get("batches") or []):
-            return
-        batch.select(*columns).write.mode("overwrite").parquet(f"{staging}/batch_id={batch_id}")
-        arrived = spark.read.schema(CT_FRAMES).parquet(f"{staging}/batch_id={batch_id}")
-        touched = (cs.series_ids(arrived).join(usable.select("series_uid"), "series_uid", "left_semi")
-                   .join(seed_complete, "series_uid", "left_anti")).checkpoint()
-        if touched.limit(1).count() == 0:
-            return
-        staged = spark.read.schema(CT_FRAMES).option("basePath", staging).parquet(
-            *[f"{staging}/batch_id={b}" for b in range(batch_id + 1)
-              if store.fs.exists(f"{staging}/batch_id={b}/_SUCCESS")]).select(*columns)
-        frames = staged.join(touched, "series_uid", "left_semi")
-        process_batch(spark, store, frames, touched, usable, params, report, restore_meta=seed_meta,
-                      batch_tag=tag)
-
-    stream = (spark.readStream.schema(CT_FRAMES).option("maxFilesPerTrigger", files_per_batch).option("pathGlobFilter", file_glob)
-              .parquet(frames_source))
-    (stream.writeStream.foreachBatch(upsert).option("checkpointLocation", f"{work_dir}/checkpoint")
-     .trigger(availableNow=True).start().awaitTermination())
-    return report
+    """Consume every frame file under ``frames_source`` (available now) into ``store``; returns the run report.
+
+    The files must stay in place until the build ends. Called again with the same
+    ``work_dir``, it takes up new files: series that failed before are judged
+    again with their late frames, complete series stay as they are. Without new
+    files it only finishes a build that was cut off.
+    """
+    arrived = note_arrivals(spark, frames_source, work_dir, files_per_batch, file_glob)
+    last = arrived.agg(F.max("batch_id")).first()[0]
+    tag = f"{work_dir}#{last}/"  # other builds and streams of the store number their batches alike
+    state = store.current() or {}
+    report = store.report()
+    if any(str(b).startswith(tag) for b in state.get("batches") or []) and not report.get("open"):
+        return counts_of(report)
+    files = arrived.select("file").distinct()
+    frames = spread_small_scan(spark.read.schema(CT_FRAMES).option("pathGlobFilter", file_glob).parquet(frames_source)
+                               .withColumn("file", F.col("_metadata.file_path")))
+    return run_build(spark, frames.join(files, "file", "left_semi").drop("file"), labels_raw, store, params, tag=tag)
