@@ -48,3 +48,11 @@ def test_models_take_empty_blocks_as_zero(spark):
     same_as_zero = train.selectExpr("series_uid", "transform(features, x -> if(isnan(x), 0d, x)) as features")
     again = {r["series_uid"]: r["logit"] for r in score_multilabel(same_as_zero, models).collect()}
     assert all(abs(again[r["series_uid"]] - r["logit"]) < 1e-12 for r in scored)
+
+
+def test_missing_slices_leave_the_others_in_their_blocks(spark):
+    # Made-up volume of eight slices, of which three in the first half are missing.
+    rows = [("a", z, 1, 1, [float(z)]) for z in (0, 4, 5, 6, 7)] + [("b", z, 1, 1, [float(z)]) for z in (0, 1, 2, 3, 7)]
+    slices = spark.createDataFrame(rows, "series_uid string, z int, height int, width int, pixels array<float>")
+    got = {r.series_uid: (r.n_slices, [x for x in r.features if x == x]) for r in volume_features(slices, 2).collect()}
+    assert got == {"a": (5, [0.0, 5.5]), "b": (5, [1.5, 7.0])}

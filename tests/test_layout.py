@@ -2,7 +2,7 @@
 
 import os
 
-from voxspark.operators.frames import order_frames
+from voxspark.operators.frames import order_frames, with_range
 from voxspark.plans import streams
 from voxspark.plans.cache_build import seeded_store
 from voxspark.sources.tables import read_table
@@ -30,3 +30,15 @@ def test_store_shows_every_slice_of_earlier_volumes(spark, sf001, tmp_path):
     assert store.slices().count() == read_table(spark, sf001, "cache_slices").count()
     os.symlink(os.path.join(sf001, "cache_meta.parquet"), tmp_path / "cache_meta.parquet")
     assert seeded_store(spark, str(tmp_path)).slices().count() == 0
+
+
+def test_outlying_positions_leave_frame_ranges_even(spark):
+    # Made-up series: 20,000 frames one millimetre apart, one far away, and a short series.
+    rows = spark.range(20_001).selectExpr(
+        "'long' as series_uid", "concat('f', lpad(id, 6, '0')) as path", "0 as frame_no",
+        "array(0d, 0d, if(id = 20000, 1e12, cast(id as double))) as image_position", "cast(null as double) as instance_number")
+    rows = rows.union(rows.where("path < 'f000100'").selectExpr("'short'", "path", "frame_no", "image_position", "instance_number"))
+    parts = {(r.series_uid, r._b): r["count"] for r in with_range(rows, 1000).groupBy("series_uid", "_b").count().collect()}
+    assert parts.pop(("short", 0)) == 100 and max(parts.values()) < 400
+    places = order_frames(rows, 1000).where("cast(substr(path, 2) as int) <> z")
+    assert places.isEmpty()

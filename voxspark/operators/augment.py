@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from voxspark.functions.columns import gaussian_from_hash, hash_unit
+from voxspark.functions.columns import gaussian_from_hash, hash_unit, let
 from voxspark.functions.pixels import flip_rows
 
 SCALE_RANGE = (0.9, 1.1)
@@ -18,21 +18,22 @@ SHIFT_RANGE = (-0.05, 0.05)
 NOISE_SIGMA = 0.02
 
 
-def aug_plan(ids: DataFrame, epoch: int | F.Column, seed: int, p: float = 0.5) -> DataFrame:
-    """Per (series, epoch): four coins with probability p and the scale and shift draws.
-
-    ``epoch`` is one epoch for all rows, or a column of ``ids``.
-    """
+def draws(epoch: int | F.Column, seed: int, p: float = 0.5) -> list[F.Column]:
+    """Four coins with probability p and the scale and shift draws, as columns of any table with series_uid."""
     def u(name):
         return hash_unit(seed, "series_uid", F.lit(epoch), salt=name)
     lo_s, hi_s = SCALE_RANGE
     lo_b, hi_b = SHIFT_RANGE
-    return ids.select(
-        "series_uid", F.lit(epoch).cast("int").alias("epoch"),
+    return [
         (u("flip_depth") < p).alias("flip_depth"), (u("flip_width") < p).alias("flip_width"),
         (u("do_scale") < p).alias("do_scale"), (u("do_noise") < p).alias("do_noise"),
         (F.lit(lo_s) + F.lit(hi_s - lo_s) * u("scale")).alias("scale"),
-        (F.lit(lo_b) + F.lit(hi_b - lo_b) * u("shift")).alias("shift"))
+        (F.lit(lo_b) + F.lit(hi_b - lo_b) * u("shift")).alias("shift")]
+
+
+def aug_plan(ids: DataFrame, epoch: int | F.Column, seed: int, p: float = 0.5) -> DataFrame:
+    """Per (series, epoch): the ``draws``. ``epoch`` is one epoch for all rows, or a column of ``ids``."""
+    return ids.select("series_uid", F.lit(epoch).cast("int").alias("epoch"), *draws(epoch, seed, p))
 
 
 def volume_depth(slices: DataFrame) -> DataFrame:
@@ -59,8 +60,8 @@ def flip_width(slices: DataFrame, when: str | None = None) -> DataFrame:
 
 def jitter(pixels: F.Column, scale: F.Column, shift: F.Column) -> F.Column:
     """x * scale + shift in float32."""
-    s, b = scale.cast("float"), shift.cast("float")
-    return F.transform(pixels, lambda x: x * s + b)
+    by = F.struct(scale.cast("float").alias("s"), shift.cast("float").alias("b"))
+    return let(by, lambda d: F.transform(pixels, lambda x: x * d["s"] + d["b"]))
 
 
 def noise(pixels: F.Column, seed: int, epoch: int | F.Column, sigma: float = NOISE_SIGMA) -> F.Column:
@@ -71,9 +72,12 @@ def noise(pixels: F.Column, seed: int, epoch: int | F.Column, sigma: float = NOI
     return F.transform(pixels, add)
 
 
-def jitter_intensity(slices: DataFrame, plan: DataFrame, mode: str = "gated") -> DataFrame:
-    """Scale and shift every voxel of a series by its draw (only where do_scale in mode 'gated')."""
-    s = slices.join(plan.select("series_uid", "scale", "shift", "do_scale"), "series_uid")
+def jitter_intensity(slices: DataFrame, epoch: int, seed: int, mode: str = "gated") -> DataFrame:
+    """Scale and shift every voxel of a series by its draw (only where do_scale in mode 'gated').
+
+    The draws depend on the series id alone, so each row makes its own: no join, no shuffle.
+    """
+    s = slices.select("series_uid", "z", "pixels", *draws(epoch, seed))
     j = jitter(F.col("pixels"), F.col("scale"), F.col("shift"))
     if mode == "gated":
         j = F.when(F.col("do_scale"), j).otherwise(F.col("pixels"))

@@ -37,15 +37,18 @@ def slice_block_sums(slices: DataFrame, g: int) -> DataFrame:
 def volume_features(slices: DataFrame, g: int = 2) -> DataFrame:
     """Per series: n_slices and g^3 block means ordered by (depth, height, width block).
 
-    Rows repeated with the same (series_uid, z) count once. Each slice is first
+    Rows repeated with the same (series_uid, z) count once. The depth of a volume is
+    1 + its greatest z, so slices missing in the middle leave the others in their
+    blocks; n_slices counts those present. Each slice is first
     reduced to g x g sums (a narrow map), so the shuffles carry g^2 numbers per
     slice instead of its pixels.
     """
     per = slice_block_sums(slices, g)
     per = per.groupBy("series_uid", "z", "hb", "wb").agg(F.first("sc").alias("sc"))
-    depth = per.groupBy("series_uid").agg(F.countDistinct("z").alias("n_slices"))
+    depth = per.groupBy("series_uid").agg(
+        F.countDistinct("z").alias("n_slices"), (F.max("z") + 1).alias("depth"))
     per = per.join(depth, "series_uid").withColumn(
-        "db", F.least(F.floor(F.col("z") * g / F.col("n_slices")).cast("int"), F.lit(g - 1)))
+        "db", F.least(F.floor(F.col("z") * g / F.col("depth")).cast("int"), F.lit(g - 1)))
     blocks = per.groupBy("series_uid", "n_slices", "db", "hb", "wb").agg(
         F.sum("sc.s").alias("s"), F.sum("sc.c").alias("c"))
     mean = F.when(F.col("c") > 0, F.col("s") / F.col("c")).otherwise(F.lit(NAN))

@@ -32,31 +32,38 @@ def sort_key() -> F.Column:
         F.col("instance_number").isNotNull(), F.col("instance_number")).otherwise(F.lit(0.0))
 
 
-def order_frames(headers: DataFrame, rows_per_bucket: int = 200_000) -> DataFrame:
-    """Add sort_key and z, the 0-based place of each frame in its series.
+RANGES = 256
+"""Parts that the sort keys of a very long series are cut into."""
 
-    Order: sort_key ascending, then path, then frame_no. A window per series
-    would sort a very long series in one task, so each series is cut into
-    ceil(n / rows_per_bucket) ranges of its sort key; frames are ranked inside
-    a range and a range's offset is the count of frames in the earlier ranges
-    of the series. Exact for any split; null and minus
-    infinity go to the first range, NaN and infinity to the last.
+
+def with_range(headers: DataFrame, rows_per_bucket: int = 200_000) -> DataFrame:
+    """Add sort_key and _b, the range of the series' sort keys that a frame falls into.
+
+    Series of at most ``rows_per_bucket`` frames have one range. Longer ones are cut at approximate
+    quantiles, so outlying positions leave the ranges even. Null and minus infinity go to the first
+    range, NaN and infinity to the last.
     """
     h = headers.withColumn("sort_key", sort_key())
     finite = F.col("sort_key").isNotNull() & ~F.isnan("sort_key") & (F.abs("sort_key") < F.lit(1e300))
-    stats = h.groupBy("series_uid").agg(
-        F.count(F.lit(1)).alias("_n"), F.min(F.when(finite, F.col("sort_key"))).alias("_lo"),
-        F.max(F.when(finite, F.col("sort_key"))).alias("_hi"))
-    stats = stats.withColumn("_nb", F.greatest(F.lit(1), F.ceil(F.col("_n") / rows_per_bucket).cast("int")))
-    h = h.join(stats.select("series_uid", "_nb", "_lo", "_hi"), "series_uid")
-    span = F.col("_hi") - F.col("_lo")
+    cuts = F.percentile_approx(F.when(finite, F.col("sort_key")), [k / RANGES for k in range(1, RANGES)], 4 * RANGES)
+    stats = h.groupBy("series_uid").agg(F.count(F.lit(1)).alias("_n"), cuts.alias("_cuts"))
+    stats = stats.select("series_uid", F.when(F.col("_n") > rows_per_bucket, F.array_distinct("_cuts")).alias("_cuts"))
     first = F.col("sort_key").isNull() | (F.col("sort_key") <= F.lit(-1e300))
-    bucket = (F.when(first, F.lit(0)).when(~finite, F.col("_nb") - 1)
-              .when((F.col("_nb") == 1) | (span <= 0), F.lit(0))
-              .otherwise(F.least(F.floor((F.col("sort_key") - F.col("_lo")) / span * F.col("_nb")).cast("int"),
-                                 F.col("_nb") - 1)))
+    part = (F.when(F.col("_cuts").isNull() | first, F.lit(0)).when(~finite, F.lit(RANGES))
+            .otherwise(F.size(F.filter("_cuts", lambda c: c < F.col("sort_key")))))
+    return h.join(stats, "series_uid").withColumn("_b", part).drop("_cuts")
+
+
+def order_frames(headers: DataFrame, rows_per_bucket: int = 200_000) -> DataFrame:
+    """Add sort_key and z, the 0-based place of each frame in its series.
+
+    Order: sort_key ascending, then path, then frame_no. A window per series
+    would sort a very long series in one task, so frames are ranked inside a
+    range of its sort keys (``with_range``) and a range's offset is the count of
+    frames in the earlier ranges of the series. Exact for any split.
+    """
     # Dealt out by range, or a join on the series alone would leave all its ranges in one task.
-    h = h.withColumn("_b", bucket.cast("int")).repartition("series_uid", "_b")
+    h = with_range(headers, rows_per_bucket).repartition("series_uid", "_b")
     order = Window.partitionBy("series_uid", "_b").orderBy(
         F.col("sort_key").asc_nulls_first(), "path", "frame_no")
     local = h.withColumn("_lr", F.row_number().over(order) - 1)
@@ -65,7 +72,7 @@ def order_frames(headers: DataFrame, rows_per_bucket: int = 200_000) -> DataFram
     offsets = counts.withColumn("_off", F.coalesce(F.sum("_c").over(before), F.lit(0))).drop("_c")
     return (local.join(offsets, ["series_uid", "_b"])
             .withColumn("z", (F.col("_off") + F.col("_lr")).cast("int"))
-            .drop("_b", "_lr", "_off", "_nb", "_lo", "_hi"))
+            .drop("_b", "_lr", "_off"))
 
 
 def _spacing_fields():

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from voxspark.catalog import LABEL_COLUMNS
 from voxspark.operators import augment as ops
-from voxspark.operators.cache_state import series_ids
 from voxspark.operators.features import volume_features as _volume_features
 from voxspark.operators.labels import swap_lr_labels
 from voxspark.plans.common import label_catalog, usable_labels
@@ -42,9 +41,7 @@ def flip_width(spark: SparkSession, root: str) -> DataFrame:
 
 def jitter_intensity(spark: SparkSession, root: str, mode: str = "gated") -> DataFrame:
     """Voxels scaled and shifted by the series' draw of epoch 1 (where its coin says so)."""
-    slices = _slices(spark, root)
-    plan = ops.aug_plan(series_ids(slices), EPOCH, SEED)
-    return ops.jitter_intensity(slices, plan, mode)
+    return ops.jitter_intensity(_slices(spark, root), EPOCH, SEED, mode)
 
 
 def add_noise(spark: SparkSession, root: str) -> DataFrame:
