@@ -84,3 +84,27 @@ def test_spread_small_scan_keeps_rows(spark, sf001, tmp_path):
     frames.select(*key).repartition(cores * 2).write.parquet(wide)
     many = spark.read.parquet(wide)
     assert rs.spread_small_scan(many) is many
+
+
+def test_given_plan_replaces_the_pass_for_sizes(spark, sf001):
+    final = (30, 8, 9)
+    frames = read_table(spark, sf001, "ct_frames")
+    plan = fr.series_plan(fr.frame_headers(frames), 1.0, final).localCheckpoint()
+    volume = rs.resample_depth(rs.resample_plane(frames, plan=plan), plan)
+    known, found = rs.center_crop_pad(volume, final, plan=plan), rs.center_crop_pad(volume, final)
+    assert sorted(map(tuple, known.collect())) == sorted(map(tuple, found.collect()))
+
+
+def test_depth_resampling_reads_the_slices_once(spark, sf001):
+    frames = read_table(spark, sf001, "ct_frames")
+    plan = fr.series_plan(fr.frame_headers(frames)).localCheckpoint()
+    deep = rs.resample_depth(rs.resample_plane(frames, plan=plan), plan)
+    assert deep._jdf.queryExecution().optimizedPlan().toString().count("MapInArrow") == 1
+
+
+def test_plane_resampling_holds_few_pixels_at_once(spark, sf001, monkeypatch):
+    frames = read_table(spark, sf001, "ct_frames").limit(300).localCheckpoint()
+    whole = {(r["series_uid"], r["z"]): r["pixels"] for r in rs.resample_plane(frames).collect()}
+    monkeypatch.setattr("voxspark.functions.planes.PIXELS_AT_ONCE", 50)
+    parts = {(r["series_uid"], r["z"]): r["pixels"] for r in rs.resample_plane(frames).collect()}
+    assert whole and whole == parts
