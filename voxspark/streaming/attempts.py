@@ -7,7 +7,7 @@ from pyspark.sql import types as T
 
 from voxspark.operators.cache_state import batch_outcomes, merge_outcomes, outcome_state
 from voxspark.sources.tables import CACHE_ATTEMPTS
-from voxspark.streaming.state_table import VersionedTable
+from voxspark.streaming.state_table import FILES_PER_BATCH, VersionedTable
 
 OUTCOME_STATE = T.StructType([
     T.StructField("series_uid", T.StringType()), T.StructField("run_no", T.IntegerType()),
@@ -19,7 +19,7 @@ OUTCOME_STATE = T.StructType([
 ])
 
 
-def reconcile_stream(spark: SparkSession, source: str, work_dir: str, files_per_batch: int = 1,
+def reconcile_stream(spark: SparkSession, source: str, work_dir: str, files_per_batch: int = FILES_PER_BATCH,
                      file_glob: str = "*.parquet",
                      schema: T.StructType = CACHE_ATTEMPTS) -> VersionedTable:
     """Consume all attempt files under ``source`` (available now) into a per-series state table.

@@ -17,9 +17,10 @@ from voxspark.plans.cache_build import BuildParams, counts_of, run_build
 from voxspark.session import HadoopFS
 from voxspark.sources.cache_store import CacheStore
 from voxspark.sources.tables import CT_FRAMES
+from voxspark.streaming.state_table import FILES_PER_BATCH
 
 
-def note_arrivals(spark: SparkSession, frames_source: str, work_dir: str, files_per_batch: int = 1,
+def note_arrivals(spark: SparkSession, frames_source: str, work_dir: str, files_per_batch: int = FILES_PER_BATCH,
                   file_glob: str = "*.parquet") -> DataFrame:
     """Consume the frame files available now; returns every (series_uid, file, batch_id) noted so far.
 
@@ -43,7 +44,7 @@ def note_arrivals(spark: SparkSession, frames_source: str, work_dir: str, files_
 
 def cache_build_stream(spark: SparkSession, frames_source: str, labels_raw: DataFrame, store: CacheStore,
                        work_dir: str, params: BuildParams = BuildParams(max_series=None),
-                       files_per_batch: int = 1, file_glob: str = "*.parquet") -> dict:
+                       files_per_batch: int = FILES_PER_BATCH, file_glob: str = "*.parquet") -> dict:
     """Consume every frame file under ``frames_source`` (available now) into ``store``; returns the run report.
 
     The files must stay in place until the build ends. Called again with the same

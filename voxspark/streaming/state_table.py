@@ -9,10 +9,15 @@ version that finished writing.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from voxspark.session import HadoopFS
 
+FILES_PER_BATCH = 1000
+"""Files that a micro-batch takes at most. Each batch has fixed costs, so one file at a time would make many
+small files slow."""
+
 
 class VersionedTable:
     def __init__(self, spark: SparkSession, root: str, schema: T.StructType):
@@ -33,5 +38,13 @@ class VersionedTable:
             return self.spark.createDataFrame([], self.schema)
         return self.spark.read.schema(self.schema).parquet(f"{self.root}/v={versions[-1]}")
 
+    def read_latest(self, keys: list[str]) -> DataFrame:
+        """For tables whose versions hold changed rows only: the newest row of every key."""
+        if not self._done():
+            return self.spark.createDataFrame([], self.schema)
+        rows = self.spark.read.schema(T.StructType([*self.schema.fields, T.StructField("v", T.LongType())])).parquet(self.root)
+        values = [f.name for f in self.schema.fields if f.name not in keys]
+        return rows.groupBy(*keys).agg(F.max_by(F.struct(*values), "v").alias("_new")).select(*keys, "_new.*")
+
     def write(self, df: DataFrame, version: int) -> None:
         df.select(*[f.name for f in self.schema.fields]).write.mode("overwrite").parquet(f"{self.root}/v={version}")
