@@ -16,3 +16,13 @@ def test_listing_keeps_dcm_in_any_case(spark, tmp_path):
     (root / "loose.dcm").write_bytes(b"r")
     got = sorted(tuple(r) for r in list_series_files(spark, str(root)).collect())
     assert got == [("2.25.1", "2.25.1/a.dcm", 2), ("2.25.1", "2.25.1/sub/b.DCM", 4), ("2.25.2", "2.25.2/c.Dcm", 1)]
+
+
+def test_listing_leaves_the_files_to_the_tasks(spark, tmp_path):
+    for k in range(40):
+        (tmp_path / f"s{k}" / "_tmp").mkdir(parents=True)
+        (tmp_path / f"s{k}" / "a b%20.dcm").write_bytes(b"x" * (k % 3))
+        (tmp_path / f"s{k}" / "_tmp" / "c.dcm").write_bytes(b"x")
+    found = list_series_files(spark, str(tmp_path))
+    assert found.inputFiles() == []
+    assert sorted(r["path"] for r in found.collect()) == sorted(f"s{k}/a b%20.dcm" for k in range(40) if k % 3)
