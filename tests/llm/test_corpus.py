@@ -79,6 +79,30 @@ def test_passages_do_not_depend_on_the_order_of_rows(spark):
     assert found[0] == found[1] and found[0]
 
 
+def test_every_link_of_passages_counts(spark):
+    rng = random.Random(5)
+    rows = []
+    for group in range(60):  # passages cut off or changed near their ends, some of them of few words that recur
+        base = prose(2000 + group, 32) if group % 4 else [rng.choice(prose(2000 + group, 3)) for _ in range(32)]
+        rows += [(len(rows) + k, " ".join(prose(7000 + 9 * group + k, rng.randint(0, 9)) + base[rng.randint(0, 3):29 + rng.randint(0, 3)]
+                                          + prose(8000 + 9 * group + k, rng.randint(0, 9))), "s") for k in range(8)]
+    sets, where = {}, {}
+    for doc, text, _ in rows:
+        for x in passages.paragraphs(pa.array([text])):
+            for content, shingles in zip(x.content.view("int64").tolist(), x.shingles.tolist()):
+                sets[content] = set(shingles)
+                where.setdefault(content, set()).add(doc)
+    component = {c: c for c in sets}
+    links = [(a, b) for a in sets for b in sets if a < b and len(where[a] | where[b]) > 1
+             and 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b])]
+    for _ in range(len(rows)):
+        for a, b in links:
+            component[a] = component[b] = min(component[a], component[b])
+    want = {c: component[c] for link in links for c in link}
+    got = passages.alike_paragraphs(spark.createDataFrame(rows, DOCS).select("doc_id", "text"))
+    assert {r.content: r.component for r in got.collect()} == want and len(links) > 50
+
+
 def test_leaks(spark, docs):
     item, words = " ".join(prose(2, 60)[10:40]), prose(2, 60)[10:40]
     items = [(1, item), (2, " ".join(prose(9, 30))), (3, None), (4, "a b"), (5, " ".join(words[:8] + ["new"] + words[9:]))]
