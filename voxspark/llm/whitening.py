@@ -100,6 +100,7 @@ def refine(a: np.ndarray, x: np.ndarray, turns: int = 10) -> tuple[np.ndarray, n
             x[:, group] = x[:, group] @ np.linalg.eigh(((own + own.T) / 2).astype(float))[1]
         if np.abs(change).max() < 1e-10:
             break
+    x = x + x @ (np.eye(len(a)) - x.T @ x) / 2  # turning a cluster leaves its directions slightly askew
     x = x / np.sqrt((x * x).sum(0))
     values = ((a @ x) * x).sum(0)
     order = np.argsort(-values, kind="stable")
