@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import gc
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,9 +23,14 @@ def cut(df: DataFrame) -> DataFrame:
 def free_disk(spark: SparkSession) -> None:
     """Remove shuffle files and checkpoints that no table needs any more.
 
-    Spark does so once the driver has collected its garbage, which may not happen between two long steps.
+    Spark does so once the driver has collected its garbage, which may not happen between two long steps. Python's comes
+    first: its data frames refer to each other in circles, and each keeps the shuffle files of its plan. Their end is
+    reported to the JVM once a second. The files of the last step only go with a second collection.
     """
-    spark.sparkContext._jvm.System.gc()
+    gc.collect()
+    for pause in (1.2, 0.3):
+        time.sleep(pause)
+        spark.sparkContext._jvm.System.gc()
 
 
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:

@@ -45,6 +45,19 @@ def line_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nd
     return of, np.arange(len(starts)) - np.searchsorted(starts, offsets[of]), starts, ends
 
 
+def _sorted_lines(line: np.ndarray, rarity: np.ndarray) -> np.ndarray:
+    """The order by line, then rarity: by one number that holds the line and the leading bits of the rarity.
+
+    Only if these bits don't tell two rarities of a line apart are both sorted in full.
+    """
+    bits = int(line.max(initial=0)).bit_length()
+    key = line.astype(np.uint64) << np.uint64(64 - bits) | rarity >> np.uint64(bits) if bits else rarity
+    by = np.argsort(key)
+    key, rarity_by = key[by], rarity[by]
+    unclear = (key[1:] == key[:-1]) & (rarity_by[1:] != rarity_by[:-1])
+    return np.lexsort((rarity, line)) if unclear.any() else by
+
+
 def line_sets(texts: pa.Array, known: np.ndarray, order: np.ndarray) -> Iterator[Lines]:
     """Lines by blocks of texts; a line with fewer words than a shingle is one shingle."""
     for row, data, offsets in blocks(texts):
@@ -62,8 +75,8 @@ def line_sets(texts: pa.Array, known: np.ndarray, order: np.ndarray) -> Iterator
             lines.append(short)
         shingles, line = np.concatenate(parts), np.concatenate(lines)
         at = np.minimum(np.searchsorted(known, shingles), len(known) - 1)
-        rarity = np.where(known[at] == shingles, np.uint64(1 << 63) + order[at].astype(np.uint64), shingles >> np.uint64(1))
-        by = np.lexsort((rarity, line))
+        often = np.uint64(1 << 63) + (order[at].astype(np.uint64) << np.uint64(32))
+        by = _sorted_lines(line, np.where(known[at] == shingles, often, shingles >> np.uint64(1)))
         shingles, line = shingles[by], line[by]
         new = np.append(True, (shingles[1:] != shingles[:-1]) | (line[1:] != line[:-1]))[:len(line)]
         shingles, line = shingles[new], line[new]
@@ -130,10 +143,9 @@ def repeated_lines(docs: DataFrame, share: int = SHARE) -> DataFrame:
     frequent = docs.sparkSession.sparkContext.broadcast(frequent_shingles(docs, SHINGLE))
     entries = docs.mapInArrow(_prefixes(share, frequent), "key long, doc_id long, line_no int, n int, most int").join(
         F.broadcast(places) if places.count() <= BROADCAST_ROWS else places, PLACE, "left_anti")
-    entries = entries.select("key", F.struct(*PLACE).alias("line"), "n", "most")
     group = Window.partitionBy("key")
     entries = cut(entries.withColumns({"least": F.min("n").over(group), "c": F.count("*").over(group)})
-                  .where("c > 1 and most >= least").drop("least", "c"))
+                  .where("c > 1 and most >= least").select("key", F.struct(*PLACE).alias("line"), "n", "most"))
     free_disk(docs.sparkSession)
 
     lead = entries.groupBy("key").agg(F.min(F.struct("line", "n", "most")).alias("e"))
